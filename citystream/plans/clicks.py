@@ -75,3 +75,13 @@ SELECT partition, "offset", rank::INTEGER AS rank, value FROM (
   FROM click_log
 ) WHERE rank <= 5
 """
+
+
+CLICK_WINDOW_COUNTS_SQL = f"""
+WITH d AS ({DECODED_CLICKS_SQL}),
+w AS (SELECT epoch_us(event_time) // 15000000 AS k, page FROM d WHERE valid)
+SELECT timezone('UTC', make_timestamp(k * 15000000)) AS windowStart,
+       timezone('UTC', make_timestamp((k + 1) * 15000000)) AS windowEnd,
+       page, count(*)::BIGINT AS "count"
+FROM w GROUP BY k, page
+"""
