@@ -13,6 +13,7 @@ right after the watermark operator and never reaches a result.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,31 +25,42 @@ from pyspark.sql.types import StructField, StructType
 END_OF_INPUT_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def with_end_of_input(stream: DataFrame, ts: str, marker_dir: str) -> DataFrame:
-    """``stream`` plus end-of-input marker rows (event time far in the future) from ``marker_dir``.
-
-    Writes two marker files into ``marker_dir`` (a new folder owned by the
-    caller's run), read one per micro-batch: the first moves the watermark
-    to the far future, the second makes one more micro-batch run under that
-    watermark, which closes every window and fires every pending timeout
-    (a run with ``availableNow`` stops without a trailing empty batch).
-    Marker rows carry nulls except for the event time; :func:`watermarked`
-    removes them right after the watermark operator. That filter refers to
-    the event-time column, which keeps the optimizer from pushing it below
-    the watermark (where it would hide the markers from it).
+def with_end_of_input(stream: DataFrame, ts: str, marker_dir: str, close: bool = True) -> DataFrame:
+    """``stream`` united with an end-of-input marker source read from ``marker_dir``.
+
+    The marker source is part of the query whether or not the input is
+    closed, so a query stopped and restarted from its checkpoint always has
+    the same sources. With ``close`` two marker files are added to
+    ``marker_dir`` (a folder owned by the caller's run), read one per
+    micro-batch: the first moves the watermark to the far future, the second
+    makes one more micro-batch run under that watermark, which closes every
+    window and fires every pending timeout (a run with ``availableNow`` stops
+    without a trailing empty batch). Marker rows carry nulls except for the
+    event time; :func:`watermarked` removes them right after the watermark
+    operator. That filter refers to the event-time column, which keeps the
+    optimizer from pushing it below the watermark, where it would hide the
+    markers from it.
     """
     spark = stream.sparkSession
     schema = StructType([StructField(f.name, f.dataType, True) for f in stream.schema.fields])
-    row = tuple(END_OF_INPUT_TIME if f.name == ts else None for f in schema.fields)
-    marker = spark.createDataFrame([row], schema).coalesce(1)
-    for i in range(2):
-        marker.write.mode("errorifexists").parquet(f"{marker_dir}/{i}")
+    _make_dirs(spark, marker_dir)
+    if close:
+        row = tuple(END_OF_INPUT_TIME if f.name == ts else None for f in schema.fields)
+        marker = spark.createDataFrame([row], schema).coalesce(1)
+        for _ in range(2):
+            marker.write.mode("errorifexists").parquet(f"{marker_dir}/{uuid.uuid4().hex}")
     marker_stream = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{marker_dir}/*")
     )
     return stream.unionByName(marker_stream)
 
 
+def _make_dirs(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def watermarked(stream: DataFrame, ts: str, delay: str) -> DataFrame:
     """Apply the event-time watermark, then drop any end-of-input marker rows."""
     t = F.col(ts)
