@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
@@ -79,8 +79,12 @@ def train_classifier(
         tol=tol,
         fitIntercept=True,
     )
-    fitted = Pipeline(stages=[indexer, assembler, lr]).fit(training)
-    lr_model = fitted.stages[2]
+    # The optimiser passes over the data once per iteration; keep the packed rows in memory.
+    packed = assembler.transform(indexer.transform(training)).select("features", "label_index").persist()
+    try:
+        lr_model = lr.fit(packed)
+    finally:
+        packed.unpersist()
     to_label = IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=indexer.labelsArray[0])
     return PipelineModel(stages=[assembler, lr_model, to_label])
 

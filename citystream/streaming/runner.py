@@ -39,7 +39,9 @@ def with_end_of_input(stream: DataFrame, ts: str, marker_dir: str, close: bool =
     event time; :func:`watermarked` removes them right after the watermark
     operator. That filter refers to the event-time column, which keeps the
     optimizer from pushing it below the watermark, where it would hide the
-    markers from it.
+    markers from it. For the same reason, row filters belong before this
+    call: a later filter that rejects nulls and does not mention the event
+    time would be pushed below the watermark and drop the markers.
     """
     spark = stream.sparkSession
     schema = StructType([StructField(f.name, f.dataType, True) for f in stream.schema.fields])
