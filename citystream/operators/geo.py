@@ -8,7 +8,7 @@ so partial aggregation leaves tiny shuffles whatever the event volume.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citystream.functions import geo
@@ -51,18 +51,15 @@ def grid_heatmap(cell_counts: DataFrame, grid: Grid = CITY_GRID, count: str = "e
     )
 
 
-def _one_row_per_ride(ends: DataFrame, cols: list[str]) -> DataFrame:
-    return ends.select("rideId", *cols).dropDuplicates(["rideId", *cols])
-
-
 def route_cell_traffic(events: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """Distinct rides whose straight start-cell to end-cell path crosses each cell.
 
     END rows carry both points. Rides are first reduced to distinct
     (ride, start cell, end cell) rows, then grouped by the endpoint pair, so
-    each distinct path is expanded into its cells once; the per-pair ride
-    counts are then summed per cell. Rides that appear with more than one
-    path are expanded individually and counted once per cell.
+    each distinct path is expanded into its cells once, however many rides
+    share it; the per-pair ride counts are then summed per cell. Rides that
+    appear with more than one path are expanded individually and counted
+    once per cell.
     """
     ends = events.where(~F.col("isStart"))
     pts = ends.select(
@@ -73,18 +70,16 @@ def route_cell_traffic(events: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
         F.when(geo.in_box("endLon", "endLat", grid), geo.cell_y("endLat", grid)).alias("y1"),
     ).where(F.col("x0").isNotNull() & F.col("x1").isNotNull())
     paths = pts.dropDuplicates(["rideId", "x0", "y0", "x1", "y1"])
-    per_ride = paths.groupBy("rideId").agg(
-        F.count(F.lit(1)).alias("n_paths"),
-        F.min(F.struct("x0", "y0", "x1", "y1")).alias("p"),
-    )
-    single = per_ride.where(F.col("n_paths") == 1).select("rideId", "p.*")
-    by_pair = single.groupBy("x0", "y0", "x1", "y1").agg(F.count(F.lit(1)).alias("rides"))
+    # Both branches below read this one partitioning by ride (the exchange is reused).
+    tagged = paths.withColumn("n_paths", F.count(F.lit(1)).over(Window.partitionBy("rideId")))
     expand = geo.route_cells(F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"), grid.columns)
+    by_pair = tagged.where(F.col("n_paths") == 1).groupBy("x0", "y0", "x1", "y1").agg(
+        F.count(F.lit(1)).alias("rides")
+    )
     pair_cells = by_pair.select(F.explode(expand).alias("cell_id"), "rides")
-    multi_ids = per_ride.where(F.col("n_paths") > 1).select("rideId")
-    multi = paths.join(multi_ids, "rideId", "left_semi")
     multi_cells = (
-        multi.select("rideId", F.explode(expand).alias("cell_id"))
+        tagged.where(F.col("n_paths") > 1)
+        .select("rideId", F.explode(expand).alias("cell_id"))
         .distinct()
         .groupBy("cell_id")
         .agg(F.count(F.lit(1)).alias("rides"))

@@ -171,3 +171,26 @@ def test_broadcast_only_below_the_row_bound(spark):
     small = spark.range(10)
     assert relational.bounded_rows(small, 10)
     assert not relational.bounded_rows(small, 9)
+
+
+def test_route_traffic_matches_brute_force_on_real_rides(spark, sf0001):
+    from test_operators import _brute_cells
+
+    from citystream.plans import rides as ride_plans
+
+    got = {r.cell_id: r.rides for r in ride_plans.route_cell_traffic(spark, sf0001).collect()}
+    x0, y0 = F.floor((F.col("startLon").cast("double") + 74.05) / 0.0014), F.floor((41.0 - F.col("startLat").cast("double")) / 0.00125)
+    x1, y1 = F.floor((F.col("endLon").cast("double") + 74.05) / 0.0014), F.floor((41.0 - F.col("endLat").cast("double")) / 0.00125)
+    from citystream.functions.geo import in_box
+
+    ends = spark.read.parquet(f"{sf0001}/ride_events.parquet").where(~F.col("isStart"))
+    ends = ends.where(in_box("startLon", "startLat") & in_box("endLon", "endLat"))
+    rows = ends.select("rideId", F.least(x0, F.lit(249)), F.least(y0, F.lit(399)), F.least(x1, F.lit(249)), F.least(y1, F.lit(399))).collect()
+    per_cell = {}
+    seen = set()
+    for ride, a, b, c, d in rows:
+        for cell in _brute_cells(int(a), int(b), int(c), int(d)):
+            if (ride, cell) not in seen:
+                seen.add((ride, cell))
+                per_cell[cell] = per_cell.get(cell, 0) + 1
+    assert got == per_cell
