@@ -85,3 +85,33 @@ SELECT timezone('UTC', make_timestamp(k * 15000000)) AS windowStart,
        page, count(*)::BIGINT AS "count"
 FROM w GROUP BY k, page
 """
+
+
+def click_page_transitions(spark: SparkSession, data_dir: str, bucket_size: int = 100_000) -> DataFrame:
+    """Valid clicks whose page differs from the previous valid click of the same log partition.
+
+    Consecutive clicks on one page collapse to their first click, leaving the
+    navigation path of each log partition in offset order. The previous click
+    is found per (partition, offset block) with a carry-over between blocks,
+    so a log partition holding most of the log still spreads over many tasks.
+    """
+    from pyspark.sql import functions as F
+
+    from citystream.operators.relational import previous_in_order
+
+    clicks = valid_clicks(clicks_log(spark, data_dir), keep=("partition", "offset"))
+    block = F.floor(F.col("offset") / F.lit(bucket_size))
+    prev = previous_in_order(clicks, "partition", ["offset"], "page", block, "previous_page")
+    changed = F.col("previous_page").isNull() | (F.col("previous_page") != F.col("page"))
+    return prev.where(changed).select("partition", "offset", "event_time", "page", "previous_page")
+
+
+CLICK_PAGE_TRANSITIONS_SQL = f"""
+WITH d AS ({DECODED_CLICKS_SQL}),
+l AS (
+  SELECT partition, "offset", event_time, page,
+         lag(page) OVER (PARTITION BY partition ORDER BY "offset") AS previous_page
+  FROM d WHERE valid
+)
+SELECT * FROM l WHERE previous_page IS NULL OR previous_page <> page
+"""

@@ -31,12 +31,23 @@ FROM (SELECT species, count(*)::BIGINT AS "rows" FROM flower_samples WHERE speci
 """
 
 
+# Saved models by (application, data folder): training runs once per session and input.
+_TRAINED: dict[tuple[str, str], str] = {}
+
+
 def trained_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Train on the labelled samples and save the scoring pipeline; returns its folder."""
-    path = run_folder(spark, "species_model") + "/pipeline"
-    model = ml.train_classifier(ml.complete_rows(samples(spark, data_dir)))
-    ml.save_pipeline(model, path)
-    return path
+    """Train on the labelled samples and save the scoring pipeline; returns its folder.
+
+    The folder is remembered for the session, so the scoring queries share
+    one fitted model per data folder.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _TRAINED:
+        path = run_folder(spark, "species_model") + "/pipeline"
+        model = ml.train_classifier(ml.complete_rows(samples(spark, data_dir)))
+        ml.save_pipeline(model, path)
+        _TRAINED[key] = path
+    return _TRAINED[key]
 
 
 def species_batch_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -113,3 +113,14 @@ def read_back(spark: SparkSession, fmt: str, path: str, schema: StructType | Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def stream_static_join(stream: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Enrich a stream from a static lookup table.
+
+    The lookup table is broadcast when its size is within the broadcast
+    bound, so every micro-batch joins locally without shuffling the stream.
+    """
+    from citystream.operators.relational import small_side
+
+    return stream.join(small_side(dim), on=on, how=how)
