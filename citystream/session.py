@@ -69,14 +69,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job scratch data.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    If neither is set, a new local folder is created and registered, which is
-    only appropriate for local runs.
+    If neither is set and the session runs in local mode, a new local folder
+    is created and registered; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "set spark.checkpoint.dir to a folder on a shared file system; "
+                    "executors cannot see a folder local to the driver"
+                )
             root = tempfile.mkdtemp(prefix="citystream-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
