@@ -55,6 +55,18 @@ def label_index_table(df: DataFrame, label: str = LABEL) -> DataFrame:
     return F.broadcast(index).join(counts, label, "inner").select(label, "label_index", "rows")
 
 
+def assemble_features(df: DataFrame, columns: Sequence[str] = FEATURES, out: str = "features") -> DataFrame:
+    """Pack numeric columns into one vector column (a null feature is an error)."""
+    return VectorAssembler(inputCols=list(columns), outputCol=out, handleInvalid="error").transform(df)
+
+
+def features_as_array(df: DataFrame, column: str = "features") -> DataFrame:
+    """The vector column as an array of doubles, for writing to plain formats."""
+    from pyspark.ml.functions import vector_to_array
+
+    return df.withColumn(column, vector_to_array(F.col(column)))
+
+
 def train_classifier(
     training: DataFrame,
     features: Sequence[str] = FEATURES,

@@ -95,3 +95,36 @@ def page_totals(clicks: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_click"),
         F.max("event_time").alias("last_click"),
     )
+
+
+def apply_on_error(decoded: DataFrame, on_error: str = "drop", what: str = "record") -> DataFrame:
+    """Treat undecodable records: ``drop`` them, ``keep`` them (flagged, with their raw value) or ``fail``.
+
+    ``fail`` stops the job at the first invalid record with an error that
+    names its log position; the check runs inside the tasks.
+    """
+    if on_error == "keep":
+        return decoded
+    if on_error == "drop":
+        return decoded.where(F.col("valid")).drop("valid", "raw")
+    if on_error == "fail":
+        message = F.concat(
+            F.lit(f"invalid {what} at partition "), F.col("partition").cast("string"),
+            F.lit(" offset "), F.col("offset").cast("string"),
+        )
+        # A filter that is true for valid records and raises for the others; a
+        # projected check could be pruned away when its column is unused.
+        checked = decoded.where(F.when(F.col("valid"), F.lit(True)).otherwise(F.raise_error(message)))
+        return checked.drop("valid", "raw")
+    raise ValueError(f"on_error must be fail, drop or keep, not {on_error!r}")
+
+
+def ingest_json(log: DataFrame, kind: str = "message", on_error: str = "drop") -> DataFrame:
+    """Typed records from a log of JSON payloads (``message`` or ``click``), batch or stream."""
+    decoders = {"message": decode_messages, "click": decode_clicks}
+    return apply_on_error(decoders[kind](log), on_error, kind)
+
+
+def ingest_delimited(log: DataFrame, names: Sequence[str] = MEASUREMENT_FIELDS, on_error: str = "drop") -> DataFrame:
+    """Numeric columns from a log of comma-separated payloads, batch or stream."""
+    return apply_on_error(decode_measurements(log, names), on_error, "measurement")

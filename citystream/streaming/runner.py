@@ -124,3 +124,34 @@ def stream_static_join(stream: DataFrame, dim: DataFrame, on: str | list[str], h
     from citystream.operators.relational import small_side
 
     return stream.join(small_side(dim), on=on, how=how)
+
+
+def encode_records(df: DataFrame, encoding: str = "json", sep: str = ",") -> DataFrame:
+    """One text ``value`` per row: a compact JSON object, or the values joined by ``sep``."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    if encoding == "json":
+        return df.select(F.to_json(F.struct(*cols)).alias("value"))
+    if encoding == "delimited":
+        return df.select(F.concat_ws(sep, *[c.cast("string") for c in cols]).alias("value"))
+    raise ValueError(f"encoding must be json or delimited, not {encoding!r}")
+
+
+def stream_to_log(
+    df: DataFrame,
+    checkpoint: str,
+    path: str | None = None,
+    encoding: str = "json",
+    kafka_options: dict[str, str] | None = None,
+    output_mode: str = "append",
+) -> DataStreamWriter:
+    """A writer that publishes a stream's rows as text records, to Kafka or to a file-backed log.
+
+    Kafka delivery is at least once; the file sink commits each micro-batch
+    once through its metadata log. Start it with :func:`run_available` or
+    :func:`run_continuously`.
+    """
+    records = encode_records(df, encoding)
+    writer = records.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if kafka_options is not None:
+        return writer.format("kafka").options(**kafka_options)
+    return writer.format("text").option("path", path)

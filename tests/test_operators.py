@@ -218,3 +218,35 @@ def test_flat_distance_is_zero_at_the_point(spark):
 
 def test_grid_defaults():
     assert (CITY_GRID.columns, CITY_GRID.rows) == (250, 400)
+
+
+def test_on_error_modes(spark):
+    from pyspark.errors import PySparkException
+
+    # Made-up payloads: one valid, one cut off, one with a 12-hour style time.
+    log = spark.createDataFrame(
+        [
+            (0, 1, None, '{"number":"9000000001","date":"2025-07-01 13:00:00"}'),
+            (0, 2, None, '{"number":"9000000001","date":"2025-07-01'),
+            (0, 3, None, '{"number":"9000000001","date":"2025/07/01 01:00:00"}'),
+        ],
+        "partition INT, offset BIGINT, log_time TIMESTAMP, value STRING",
+    )
+    assert logs.ingest_json(log, "message", "drop").count() == 1
+    kept = logs.ingest_json(log, "message", "keep").orderBy("offset").collect()
+    assert [r.valid for r in kept] == [True, False, False] and kept[1].raw.endswith("2025-07-01")
+    with pytest.raises(Exception) as err:
+        logs.ingest_json(log, "message", "fail").collect()
+    assert "offset 2" in str(err.value) or isinstance(err.value, PySparkException)
+
+
+def test_delimited_measurements(spark):
+    # Made-up measurement payloads, including short and non-numeric rows.
+    log = spark.createDataFrame(
+        [(0, 1, None, '"5.4","3.5","4.3","1.4"'), (0, 2, None, "5.1,3.9,1.3,0.3,Iris-x"), (0, 3, None, '"5.8","2.5","4.2"'),
+         (0, 4, None, '"n/a","3.0","1.0","0.2"'), (0, 5, None, None)],
+        "partition INT, offset BIGINT, log_time TIMESTAMP, value STRING",
+    )
+    out = logs.ingest_delimited(log, on_error="keep").orderBy("offset").collect()
+    assert [r.valid for r in out] == [True, True, False, False, False]
+    assert (out[1].sepal_length, out[1].petal_width) == (5.1, 0.3)
