@@ -41,14 +41,15 @@ def _dbl(c: Column | str) -> Column:
 
 
 def in_box(lon: Column | str, lat: Column | str, grid: Grid = CITY_GRID) -> Column:
-    """True when the point lies inside the box, edges included; NaN and null are outside."""
+    """True when the point lies inside the box, edges included; NaN is outside, null gives null."""
     x, y = _dbl(lon), _dbl(lat)
-    inside = (
-        ~F.isnan(x) & ~F.isnan(y)
-        & (x >= grid.west) & (x <= grid.east)
+    # Plain comparisons first, so that a filter on the box reaches the scan;
+    # a null point makes the whole condition null, which filters treat as false.
+    return (
+        (x >= grid.west) & (x <= grid.east)
         & (y >= grid.south) & (y <= grid.north)
+        & ~F.isnan(x) & ~F.isnan(y)
     )
-    return F.coalesce(inside, F.lit(False))
 
 
 def cell_x(lon: Column | str, grid: Grid = CITY_GRID) -> Column:
