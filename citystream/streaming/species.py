@@ -20,9 +20,17 @@ from citystream.streaming.runner import StreamRun, run_available
 PREDICTION_COLUMNS = ("partition", "offset", *FEATURES, "species", "message")
 
 
+def plain_decimal(col):
+    """A double as its shortest decimal text with at least one digit after the point, never in E notation."""
+    text = col.cast("string")
+    fixed = F.regexp_replace(col.cast("decimal(38,18)").cast("string"), "0+$", "")
+    fixed = F.when(fixed.endswith("."), F.concat(fixed, F.lit("0"))).otherwise(fixed)
+    return F.when(text.contains("E"), fixed).otherwise(text)
+
+
 def prediction_message(features=FEATURES, label: str = "species"):
     """The published line: the features in shortest decimal form, then the label, joined by commas."""
-    return F.concat_ws(",", *[F.col(c).cast("string") for c in features], F.col(label))
+    return F.concat_ws(",", *[plain_decimal(F.col(c)) for c in features], F.col(label))
 
 
 def score_batch(model: PipelineModel, decoded: DataFrame) -> DataFrame:

@@ -250,3 +250,10 @@ def test_delimited_measurements(spark):
     out = logs.ingest_delimited(log, on_error="keep").orderBy("offset").collect()
     assert [r.valid for r in out] == [True, True, False, False, False]
     assert (out[1].sepal_length, out[1].petal_width) == (5.1, 0.3)
+
+
+def test_plain_decimal_text(spark):
+    from citystream.streaming.species import plain_decimal
+
+    df = spark.createDataFrame([(5.0,), (5.4,), (0.00001,), (123456.25,), (0.1,)], "x DOUBLE")
+    assert [r[0] for r in df.select(plain_decimal(F.col("x"))).collect()] == ["5.0", "5.4", "0.00001", "123456.25", "0.1"]
