@@ -25,38 +25,60 @@ from pyspark.sql.types import StructField, StructType
 END_OF_INPUT_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def with_end_of_input(stream: DataFrame, ts: str, marker_dir: str, close: bool = True) -> DataFrame:
+_MARKERS: dict[str, tuple[StructType, str]] = {}
+
+
+def with_end_of_input(stream: DataFrame, ts: str, marker_dir: str) -> DataFrame:
     """``stream`` united with an end-of-input marker source read from ``marker_dir``.
 
-    The marker source is part of the query whether or not the input is
-    closed, so a query stopped and restarted from its checkpoint always has
-    the same sources. With ``close`` two marker files are added to
-    ``marker_dir`` (a folder owned by the caller's run), read one per
-    micro-batch: the first moves the watermark to the far future, the second
-    makes one more micro-batch run under that watermark, which closes every
-    window and fires every pending timeout (a run with ``availableNow`` stops
-    without a trailing empty batch). Marker rows carry nulls except for the
-    event time; :func:`watermarked` removes them right after the watermark
-    operator. That filter refers to the event-time column, which keeps the
-    optimizer from pushing it below the watermark, where it would hide the
-    markers from it. For the same reason, row filters belong before this
-    call: a later filter that rejects nulls and does not mention the event
-    time would be pushed below the watermark and drop the markers.
+    The marker source is part of the query from its first run, so a query
+    stopped and restarted from its checkpoint always has the same sources.
+    It stays empty until :func:`close_input` writes the markers, after the
+    data has been drained: the first marker moves the watermark to the far
+    future, the second makes one more micro-batch run under that watermark,
+    which closes every window and fires every pending timeout (a run with
+    ``availableNow`` stops without a trailing empty batch). Marker rows carry
+    nulls except for the event time; :func:`watermarked` removes them right
+    after the watermark operator. That filter refers to the event-time
+    column, which keeps the optimizer from pushing it below the watermark,
+    where it would hide the markers from it. For the same reason, row filters
+    belong before this call: a later filter that rejects nulls and does not
+    mention the event time would be pushed below the watermark and drop the
+    markers.
     """
     spark = stream.sparkSession
     schema = StructType([StructField(f.name, f.dataType, True) for f in stream.schema.fields])
-    _make_dirs(spark, marker_dir)
-    if close:
-        row = tuple(END_OF_INPUT_TIME if f.name == ts else None for f in schema.fields)
-        marker = spark.createDataFrame([row], schema).coalesce(1)
-        for _ in range(2):
-            marker.write.mode("errorifexists").parquet(f"{marker_dir}/{uuid.uuid4().hex}")
+    _make_dirs(spark, f"{marker_dir}/markers")
+    _MARKERS[marker_dir] = (schema, ts)
     marker_stream = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{marker_dir}/*")
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{marker_dir}/markers/*")
     )
     return stream.unionByName(marker_stream)
 
 
+def close_input(spark: SparkSession, marker_dir: str) -> None:
+    """Declare the input of a stream built with :func:`with_end_of_input` ended."""
+    schema, ts = _MARKERS[marker_dir]
+    row = tuple(END_OF_INPUT_TIME if f.name == ts else None for f in schema.fields)
+    marker = spark.createDataFrame([row], schema).coalesce(1)
+    for _ in range(2):
+        marker.write.mode("errorifexists").parquet(f"{marker_dir}/markers/{uuid.uuid4().hex}")
+
+
+def run_to_end(writer: DataStreamWriter, spark: SparkSession, marker_dir: str) -> StreamRun:
+    """Drain the available input, then close it and run once more so every window and deadline closes."""
+    first = run_available(writer)
+    close_input(spark, marker_dir)
+    second = run_available(writer)
+    return StreamRun(
+        second.query_id,
+        first.batches + second.batches,
+        first.rows_in + second.rows_in,
+        first.rows_dropped_late + second.rows_dropped_late,
+        first.progress + second.progress,
+    )
+
+
 def _make_dirs(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
