@@ -194,3 +194,34 @@ def test_route_traffic_matches_brute_force_on_real_rides(spark, sf0001):
                 seen.add((ride, cell))
                 per_cell[cell] = per_cell.get(cell, 0) + 1
     assert got == per_cell
+
+
+def test_species_classifier_held_out_accuracy(spark, sf001):
+    samples = ml.complete_rows(spark.read.parquet(f"{sf001}/flower_samples.parquet"))
+    train, held_out = samples.randomSplit([0.8, 0.2], seed=11)
+    model = ml.train_classifier(train)
+    scored = ml.score(model, held_out, [ml.LABEL])
+    known = scored.where(F.col("species").isin("Iris-ventosa", "Iris-pallidula", "Iris-saxicola"))
+    assert known.count() > 50
+    assert known.where(F.col("predicted") == F.col("species")).count() / known.count() >= 0.9
+
+
+def test_late_click_accounting_matches_brute_force(spark, sf0001):
+    from citystream.operators.logs import valid_clicks
+    from citystream.streaming.clicks import late_click_accounting
+
+    log = spark.read.parquet(f"{sf0001}/click_log.parquet")
+    got = {(r.windowStart, r.page): (r.arrived, r.counted, r.dropped) for r in late_click_accounting(log).collect()}
+    rows = sorted(valid_clicks(log).collect(), key=lambda r: (r.log_time, r.partition, r.offset))
+    want: dict = {}
+    seen_max = None
+    for r in rows:
+        us = int(r.event_time.timestamp() * 1_000_000)
+        start = us // 15_000_000 * 15_000_000
+        late = seen_max is not None and start + 15_000_000 <= seen_max - 200_000
+        key = (start, r.page)
+        a, c, d = want.get(key, (0, 0, 0))
+        want[key] = (a + 1, c + (not late), d + late)
+        seen_max = us if seen_max is None else max(seen_max, us)
+    got_us = {(int(k[0].timestamp() * 1_000_000), k[1]): v for k, v in got.items()}
+    assert got_us == want
