@@ -26,15 +26,23 @@ MESSAGE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+def shape_of(fmt: str) -> str:
+    """Regex for the exact text shape of an all-numeric datetime pattern (one digit per pattern letter)."""
+    special = set("\\^$.|?*+()[]{}")
+    parts = ["[0-9]" if ch.isalpha() else ("\\" + ch if ch in special else ch) for ch in fmt]
+    return "^" + "".join(parts) + "$"
+
+
 def strict_time(text: Column, fmt: str, shape: str) -> Column:
     """Parse ``text`` only when it has exactly the expected shape and names a real time."""
     return F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt)))
 
 
-def decode_click(value: Column) -> tuple[Column, Column, Column]:
-    """(valid, event_time, page) of a raw click payload."""
+def decode_click(value: Column, time_format: str = CLICK_TIME_FORMAT) -> tuple[Column, Column, Column]:
+    """(valid, event_time, page) of a raw click payload; ``time_format`` is the click-time pattern."""
     doc = F.from_json(value, CLICK_SCHEMA)
-    event_time = strict_time(doc["timestamp"], CLICK_TIME_FORMAT, CLICK_TIME_SHAPE)
+    shape = CLICK_TIME_SHAPE if time_format == CLICK_TIME_FORMAT else shape_of(time_format)
+    event_time = strict_time(doc["timestamp"], time_format, shape)
     page = doc["page"]
     valid = F.coalesce(event_time.isNotNull() & page.isNotNull(), F.lit(False))
     return valid, F.when(valid, event_time), F.when(valid, page)

@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citystream.functions.decode import decode_click, decode_delimited_numbers, decode_message
+from citystream.functions.decode import CLICK_TIME_FORMAT, decode_click, decode_delimited_numbers, decode_message
 
 MEASUREMENT_FIELDS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
 
-def decode_clicks(log: DataFrame) -> DataFrame:
+def decode_clicks(log: DataFrame, time_format: str = CLICK_TIME_FORMAT) -> DataFrame:
     """Every click record with its position, decoded time and page (null when invalid) and raw value."""
-    valid, event_time, page = decode_click(F.col("value"))
+    valid, event_time, page = decode_click(F.col("value"), time_format)
     return log.select(
         F.col("partition"),
         F.col("offset"),
@@ -29,9 +29,11 @@ def decode_clicks(log: DataFrame) -> DataFrame:
     )
 
 
-def valid_clicks(log: DataFrame, keep: Sequence[str] = ("partition", "offset", "log_time")) -> DataFrame:
+def valid_clicks(
+    log: DataFrame, keep: Sequence[str] = ("partition", "offset", "log_time"), time_format: str = CLICK_TIME_FORMAT
+) -> DataFrame:
     """Only the clicks that decode, as ``event_time`` and ``page`` plus the ``keep`` columns."""
-    valid, event_time, page = decode_click(F.col("value"))
+    valid, event_time, page = decode_click(F.col("value"), time_format)
     return log.where(valid).select(*keep, event_time.alias("event_time"), page.alias("page"))
 
 

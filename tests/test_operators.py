@@ -257,3 +257,14 @@ def test_plain_decimal_text(spark):
 
     df = spark.createDataFrame([(5.0,), (5.4,), (0.00001,), (123456.25,), (0.1,)], "x DOUBLE")
     assert [r[0] for r in df.select(plain_decimal(F.col("x"))).collect()] == ["5.0", "5.4", "0.00001", "123456.25", "0.1"]
+
+
+def test_click_time_format_is_a_parameter(spark):
+    # Made-up click payloads with a 12-hour clock and no AM/PM marker.
+    log = spark.createDataFrame(
+        [(0, 1, None, '{"timestamp":"04-03-2025 01:00:00:000","page":"/home"}')],
+        "partition INT, offset BIGINT, log_time TIMESTAMP, value STRING",
+    )
+    hh = logs.decode_clicks(log, "dd-MM-yyyy hh:mm:ss:SSS").first()
+    HH = logs.decode_clicks(log).first()
+    assert hh.valid and HH.valid and hh.event_time.hour == 1 == HH.event_time.hour
