@@ -88,6 +88,43 @@ def route_cell_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.route_cell_traffic(ride_events(spark, data_dir))
 
 
+def _num_sql(t: str) -> str:
+    # Twice |dx| times the latitude (in row units) of the segment at X = t / 2.
+    return f"sign(dx) * ((2 * y0 + 1) * dx + ({t} - 2 * x0 - 1) * dy)"
+
+
+ROUTE_CELL_TRAFFIC_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT rideId,
+         least(floor((startLon::DOUBLE + 74.05) / 0.0014), 249)::BIGINT AS x0,
+         least(floor((41.0 - startLat::DOUBLE) / 0.00125), 399)::BIGINT AS y0,
+         least(floor((endLon::DOUBLE + 74.05) / 0.0014), 249)::BIGINT AS x1,
+         least(floor((41.0 - endLat::DOUBLE) / 0.00125), 399)::BIGINT AS y1
+  FROM ride_events
+  WHERE NOT isStart
+    AND startLon::DOUBLE BETWEEN -74.05 AND -73.7 AND startLat::DOUBLE BETWEEN 40.5 AND 41.0
+    AND endLon::DOUBLE BETWEEN -74.05 AND -73.7 AND endLat::DOUBLE BETWEEN 40.5 AND 41.0
+), cols AS (
+  SELECT rideId, x0, y0, x1, y1, x1 - x0 AS dx, y1 - y0 AS dy,
+         unnest(generate_series(least(x0, x1), greatest(x0, x1))) AS x
+  FROM e
+), spans AS (
+  SELECT *, greatest(2 * x, 2 * least(x0, x1) + 1) AS l2, least(2 * x + 2, 2 * greatest(x0, x1) + 1) AS r2
+  FROM cols
+), bounds AS (
+  SELECT rideId, x,
+         CASE WHEN dx = 0 THEN least(y0, y1) WHEN dy = 0 THEN y0
+              ELSE floor(least({_num_sql("l2")}, {_num_sql("r2")}) / (2.0 * abs(dx))) END AS ylo,
+         CASE WHEN dx = 0 THEN greatest(y0, y1) WHEN dy = 0 THEN y0
+              ELSE ceil(greatest({_num_sql("l2")}, {_num_sql("r2")}) / (2.0 * abs(dx))) - 1 END AS yhi
+  FROM spans
+), cells AS (
+  SELECT rideId, (unnest(generate_series(ylo::BIGINT, yhi::BIGINT)) * 250 + x) AS cell_id FROM bounds
+)
+SELECT cell_id::INTEGER AS cell_id, count(DISTINCT rideId)::BIGINT AS rides FROM cells GROUP BY 1
+"""
+
+
 def rides_near_point(
     spark: SparkSession, data_dir: str, lon0: float = -73.98, lat0: float = 40.75, radius_km: float = 1.0
 ) -> DataFrame:
