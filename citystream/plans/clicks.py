@@ -115,3 +115,39 @@ l AS (
 )
 SELECT * FROM l WHERE previous_page IS NULL OR previous_page <> page
 """
+
+
+CLICK_COUNTS_PROCESSING_TIME_SQL = f"""
+WITH d AS ({DECODED_CLICKS_SQL}),
+a AS (
+  SELECT epoch_us(c.log_time) // 15000000 AS k, d.page
+  FROM d JOIN click_log c ON c.partition = d.partition AND c."offset" = d."offset"
+  WHERE d.valid
+)
+SELECT timezone('UTC', make_timestamp(k * 15000000)) AS windowStart,
+       timezone('UTC', make_timestamp((k + 1) * 15000000)) AS windowEnd,
+       page, count(*)::BIGINT AS "count"
+FROM a GROUP BY k, page
+"""
+
+LATE_CLICK_ACCOUNTING_SQL = f"""
+WITH d AS ({DECODED_CLICKS_SQL}),
+v AS (
+  SELECT d.partition, d."offset", c.log_time, d.event_time, d.page
+  FROM d JOIN click_log c ON c.partition = d.partition AND c."offset" = d."offset"
+  WHERE d.valid
+),
+s AS (
+  SELECT *, epoch_us(event_time) // 15000000 AS k,
+         max(epoch_us(event_time)) OVER (ORDER BY log_time, partition, "offset"
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM v
+),
+j AS (SELECT k, page, coalesce((k + 1) * 15000000 <= seen - 200000, false) AS late FROM s)
+SELECT timezone('UTC', make_timestamp(k * 15000000)) AS windowStart,
+       timezone('UTC', make_timestamp((k + 1) * 15000000)) AS windowEnd,
+       page, count(*)::BIGINT AS arrived,
+       count(*) FILTER (WHERE NOT late)::BIGINT AS counted,
+       count(*) FILTER (WHERE late)::BIGINT AS dropped
+FROM j GROUP BY k, page
+"""

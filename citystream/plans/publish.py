@@ -30,6 +30,17 @@ def records_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select(F.col("key").alias("LocationID"), "value")
 
 
+RECORDS_TO_TOPIC_SQL = """
+SELECT LocationID,
+       '{' || concat_ws(',',
+         CASE WHEN LocationID IS NOT NULL THEN '"LocationID":' || to_json(LocationID) END,
+         CASE WHEN Borough IS NOT NULL THEN '"Borough":' || to_json(Borough) END,
+         CASE WHEN Zone IS NOT NULL THEN '"Zone":' || to_json(Zone) END,
+         CASE WHEN service_zone IS NOT NULL THEN '"service_zone":' || to_json(service_zone) END) || '}' AS value
+FROM taxi_zones
+"""
+
+
 def transaction_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card transactions published keyed by account, with the event time in the value text."""
     folder = run_folder(spark, "transaction_publish")
