@@ -70,10 +70,6 @@ def long_ride_alerts(events: DataFrame, timeout: dt.timedelta = dt.timedelta(hou
     return alerted.select("rideId", "startTime", "taxiId", "driverId", "startLon", "startLat")
 
 
-def hourly_window_end(ts: str) -> F.Column:
-    return F.window(F.col(ts), "1 hour").end
-
-
 def driver_hourly_fares(fares: DataFrame, window: str = "1 hour") -> DataFrame:
     """Total fare per driver per tumbling event-time window, each fare rounded to cents first."""
     return (

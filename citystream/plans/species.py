@@ -74,7 +74,3 @@ def species_stream_scoring(spark: SparkSession, data_dir: str, model_path: str |
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/quarantine").select("partition", "offset", "raw")
-
-
-def label_counts(df: DataFrame) -> DataFrame:
-    return df.groupBy("species").agg(F.count(F.lit(1)).alias("rows"))

@@ -16,7 +16,6 @@ here:
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -101,7 +100,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
