@@ -268,3 +268,21 @@ def test_click_time_format_is_a_parameter(spark):
     hh = logs.decode_clicks(log, "dd-MM-yyyy hh:mm:ss:SSS").first()
     HH = logs.decode_clicks(log).first()
     assert hh.valid and HH.valid and hh.event_time.hour == 1 == HH.event_time.hour
+
+
+def test_window_boundary_belongs_to_the_later_window(spark):
+    from citystream.streaming.clicks import window_counts
+
+    t = dt.datetime(2025, 3, 4, 8, 0, 15, tzinfo=UTC)
+    clicks = spark.createDataFrame([(t, "/home"), (t - dt.timedelta(milliseconds=1), "/home")], "event_time TIMESTAMP, page STRING")
+    out = sorted((r.windowStart.replace(tzinfo=None), r["count"]) for r in window_counts(clicks).collect())
+    assert out == [(dt.datetime(2025, 3, 4, 8, 0, 0), 1), (dt.datetime(2025, 3, 4, 8, 0, 15), 1)]
+
+
+def test_fare_totals_round_each_fare_to_cents_first(spark):
+    from citystream.operators.rides import driver_hourly_fares
+
+    t = dt.datetime(2025, 3, 4, 8, 30, tzinfo=UTC)
+    fares = spark.createDataFrame([(7, t, 0.125), (7, t, 0.125), (7, t, 1.004)], "driverId BIGINT, startTime TIMESTAMP, totalFare FLOAT")
+    row = driver_hourly_fares(fares).first()
+    assert str(row.total_fare) == "1.26" and row.window_end.replace(tzinfo=None) == dt.datetime(2025, 3, 4, 9, 0)
