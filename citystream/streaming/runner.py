@@ -65,11 +65,13 @@ def close_input(spark: SparkSession, marker_dir: str) -> None:
         marker.write.mode("errorifexists").parquet(f"{marker_dir}/markers/{uuid.uuid4().hex}")
 
 
-def run_to_end(writer: DataStreamWriter, spark: SparkSession, marker_dir: str) -> StreamRun:
+def run_to_end(
+    writer: DataStreamWriter, spark: SparkSession, marker_dir: str, state_partitions: int | None = None
+) -> StreamRun:
     """Drain the available input, then close it and run once more so every window and deadline closes."""
-    first = run_available(writer)
+    first = run_available(writer, state_partitions=state_partitions)
     close_input(spark, marker_dir)
-    second = run_available(writer)
+    second = run_available(writer, state_partitions=state_partitions)
     return StreamRun(
         second.query_id,
         first.batches + second.batches,
@@ -102,9 +104,30 @@ class StreamRun:
     progress: list[dict] = field(default_factory=list)
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamRun:
+def _start(writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` fixes its shuffle and state partitions at the first run.
+
+    A stream captures the session's configuration when it starts (and keeps
+    its state partitioning in the checkpoint afterwards), so the setting is
+    applied for the start only and the session's own value is restored.
+    """
+    if state_partitions is None:
+        return writer.start()
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_available(
+    writer: DataStreamWriter, timeout_s: float | None = None, state_partitions: int | None = None
+) -> StreamRun:
     """Process everything available now, in as many micro-batches as needed, then stop."""
-    query: StreamingQuery = writer.trigger(availableNow=True).start()
+    query: StreamingQuery = _start(writer.trigger(availableNow=True), state_partitions)
     try:
         finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
         if finished is False:
