@@ -225,3 +225,33 @@ def test_late_click_accounting_matches_brute_force(spark, sf0001):
         seen_max = us if seen_max is None else max(seen_max, us)
     got_us = {(int(k[0].timestamp() * 1_000_000), k[1]): v for k, v in got.items()}
     assert got_us == want
+
+
+def test_marts_replace_earlier_output(spark, sf0001):
+    folder = _folder()
+    trips = spark.read.parquet(f"{sf0001}/taxi_trips.parquet")
+    first = taxi.hourly_pickup_counts_to_text(trips, f"{folder}/hours").collect()
+    second = taxi.hourly_pickup_counts_to_text(trips, f"{folder}/hours").collect()
+    assert first == second and len(second) <= 24
+    lines = [r.value for r in spark.read.text(f"{folder}/hours").collect()]
+    assert lines == [f"{r.hour_of_day} {r.total_trips}" for r in second]
+    zones_csv = f"{folder}/zones"
+    spark.read.parquet(f"{sf0001}/taxi_zones.parquet").write.option("header", True).csv(zones_csv)
+    a = taxi.borough_trip_mart(spark, f"{sf0001}/taxi_trips.parquet", zones_csv, f"{folder}/mart").collect()
+    b = taxi.borough_trip_mart(spark, f"{sf0001}/taxi_trips.parquet", zones_csv, f"{folder}/mart").collect()
+    assert a == b
+
+
+def test_largest_countries_job_writes_json_lines(spark, sf0001):
+    from citystream.plans.documents import largest_countries_job
+
+    folder = _folder()
+    docs = spark.read.parquet(f"{sf0001}/country_docs.parquet")
+    # One JSON array per file, as multi-line JSON.
+    docs.select(F.to_json(F.struct(*docs.columns)).alias("j")).agg(
+        F.concat(F.lit("["), F.array_join(F.collect_list("j"), ","), F.lit("]")).alias("value")
+    ).write.text(f"{folder}/docs")
+    out = largest_countries_job(spark, f"{folder}/docs", f"{folder}/top").collect()
+    assert [r["rank"] for r in out] == list(range(1, len(out) + 1)) and len(out) <= 10
+    written = [json.loads(line.value) for line in spark.read.text(f"{folder}/top").collect()]
+    assert sorted(w["rank"] for w in written) == [r["rank"] for r in out]
