@@ -38,6 +38,17 @@ def strict_time(text: Column, fmt: str, shape: str) -> Column:
     return F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt)))
 
 
+def click_fields(doc: Column, time_format: str = CLICK_TIME_FORMAT) -> tuple[Column, Column]:
+    """(event_time, page) of a parsed click document; null when the field does not decode."""
+    shape = CLICK_TIME_SHAPE if time_format == CLICK_TIME_FORMAT else shape_of(time_format)
+    return strict_time(doc["timestamp"], time_format, shape), doc["page"]
+
+
+def message_fields(doc: Column) -> tuple[Column, Column]:
+    """(number, date) of a parsed phone-message document; null when the field does not decode."""
+    return doc["number"], strict_time(doc["date"], MESSAGE_TIME_FORMAT, MESSAGE_TIME_SHAPE)
+
+
 def decode_click(value: Column, time_format: str = CLICK_TIME_FORMAT) -> tuple[Column, Column, Column]:
     """(valid, event_time, page) of a raw click payload; ``time_format`` is the click-time pattern."""
     doc = F.from_json(value, CLICK_SCHEMA)

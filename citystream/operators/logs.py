@@ -8,23 +8,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citystream.functions.decode import CLICK_TIME_FORMAT, decode_click, decode_delimited_numbers, decode_message
+from citystream.functions.decode import (
+    CLICK_SCHEMA,
+    CLICK_TIME_FORMAT,
+    MESSAGE_SCHEMA,
+    click_fields,
+    decode_delimited_numbers,
+    message_fields,
+)
 
 MEASUREMENT_FIELDS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
 
+def _staged(log: DataFrame, schema: str, fields, keep: Sequence[str]) -> DataFrame:
+    """Parse each payload once, then derive the typed fields once.
+
+    Two projections: the JSON document first, then the typed fields read from
+    it. Each intermediate column is used more than once above it, so the
+    optimizer keeps the projections apart instead of repeating the parse or
+    the time parsing for every use.
+    """
+    parsed = log.select(*keep, F.from_json(F.col("value"), schema).alias("__doc"))
+    a, b = fields(F.col("__doc"))
+    return parsed.select(*keep, a.alias("__a"), b.alias("__b"))
+
+
+def _present() -> Column:
+    return F.coalesce(F.col("__a").isNotNull() & F.col("__b").isNotNull(), F.lit(False))
+
+
 def decode_clicks(log: DataFrame, time_format: str = CLICK_TIME_FORMAT) -> DataFrame:
     """Every click record with its position, decoded time and page (null when invalid) and raw value."""
-    valid, event_time, page = decode_click(F.col("value"), time_format)
-    return log.select(
-        F.col("partition"),
-        F.col("offset"),
+    typed = _staged(log, CLICK_SCHEMA, lambda d: click_fields(d, time_format), ("partition", "offset", "value"))
+    valid = _present()
+    return typed.select(
+        "partition",
+        "offset",
         valid.alias("valid"),
-        event_time.alias("event_time"),
-        page.alias("page"),
+        F.when(valid, F.col("__a")).alias("event_time"),
+        F.when(valid, F.col("__b")).alias("page"),
         F.col("value").alias("raw"),
     )
 
@@ -33,27 +58,28 @@ def valid_clicks(
     log: DataFrame, keep: Sequence[str] = ("partition", "offset", "log_time"), time_format: str = CLICK_TIME_FORMAT
 ) -> DataFrame:
     """Only the clicks that decode, as ``event_time`` and ``page`` plus the ``keep`` columns."""
-    valid, event_time, page = decode_click(F.col("value"), time_format)
-    return log.where(valid).select(*keep, event_time.alias("event_time"), page.alias("page"))
+    typed = _staged(log, CLICK_SCHEMA, lambda d: click_fields(d, time_format), tuple(keep))
+    return typed.where(_present()).select(*keep, F.col("__a").alias("event_time"), F.col("__b").alias("page"))
 
 
 def decode_messages(log: DataFrame) -> DataFrame:
     """Every phone-message record with its position, validity, number, date and raw value."""
-    valid, number, date = decode_message(F.col("value"))
-    return log.select(
-        F.col("partition"),
-        F.col("offset"),
+    typed = _staged(log, MESSAGE_SCHEMA, message_fields, ("partition", "offset", "value"))
+    valid = _present()
+    return typed.select(
+        "partition",
+        "offset",
         valid.alias("valid"),
-        number.alias("number"),
-        date.alias("date"),
+        F.when(valid, F.col("__a")).alias("number"),
+        F.when(valid, F.col("__b")).alias("date"),
         F.col("value").alias("raw"),
     )
 
 
 def valid_messages(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Only the messages that decode, as ``number`` (as sent) and ``date`` plus the ``keep`` columns."""
-    valid, number, date = decode_message(F.col("value"))
-    return log.where(valid).select(*keep, number.alias("number"), date.alias("date"))
+    typed = _staged(log, MESSAGE_SCHEMA, message_fields, tuple(keep))
+    return typed.where(_present()).select(*keep, F.col("__a").alias("number"), F.col("__b").alias("date"))
 
 
 def decode_measurements(log: DataFrame, names: Sequence[str] = MEASUREMENT_FIELDS) -> DataFrame:
