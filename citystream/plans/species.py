@@ -35,6 +35,11 @@ FROM (SELECT species, count(*)::BIGINT AS "rows" FROM flower_samples WHERE speci
 _TRAINED: dict[tuple[str, str], str] = {}
 
 
+def remember_model(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Let the scoring queries of this session use a pipeline already trained on ``data_dir``."""
+    _TRAINED[(spark.sparkContext.applicationId, data_dir)] = path
+
+
 def trained_model_path(spark: SparkSession, data_dir: str) -> str:
     """Train on the labelled samples and save the scoring pipeline; returns its folder.
 
