@@ -23,23 +23,34 @@ from citystream.functions.decode import (
 MEASUREMENT_FIELDS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
 
-def _staged(log: DataFrame, schema: str, fields, keep: Sequence[str]) -> DataFrame:
+def _staged(log: DataFrame, schema: str, fields, keep: Sequence[str], barrier: bool = False) -> DataFrame:
     """Parse each payload once, then derive the typed fields once.
 
     Two projections: the JSON document first, then the typed fields read from
     it. Each intermediate column is used more than once above it, so the
     optimizer keeps the projections apart instead of repeating the parse or
-    the time parsing for every use.
+    the time parsing for every use. With ``barrier`` the parse projection
+    also carries the task's partition id, a non-deterministic column: the
+    optimizer does not push filters through such a projection, so a validity
+    filter stays above the parse instead of parsing every payload a second
+    time below it. No filter on the payloads could reach the scan anyway.
     """
-    parsed = log.select(*keep, F.from_json(F.col("value"), schema).alias("__doc"))
+    extra = [F.spark_partition_id().alias("__pid")] if barrier else []
+    parsed = log.select(*keep, F.from_json(F.col("value"), schema).alias("__doc"), *extra)
     a, b = fields(F.col("__doc"))
-    return parsed.select(*keep, a.alias("__a"), b.alias("__b"))
+    carried = ["__pid"] if barrier else []
+    return parsed.select(*keep, *carried, a.alias("__a"), b.alias("__b"))
 
 
 def _present() -> Column:
     return F.coalesce(F.col("__a").isNotNull() & F.col("__b").isNotNull(), F.lit(False))
 
 
+def _valid_above_barrier() -> Column:
+    # The partition id is never negative; referring to it keeps the filter above the parse.
+    return _present() & (F.col("__pid") >= 0)
+
+
 def decode_clicks(log: DataFrame, time_format: str = CLICK_TIME_FORMAT) -> DataFrame:
     """Every click record with its position, decoded time and page (null when invalid) and raw value."""
     typed = _staged(log, CLICK_SCHEMA, lambda d: click_fields(d, time_format), ("partition", "offset", "value"))
@@ -58,8 +69,10 @@ def valid_clicks(
     log: DataFrame, keep: Sequence[str] = ("partition", "offset", "log_time"), time_format: str = CLICK_TIME_FORMAT
 ) -> DataFrame:
     """Only the clicks that decode, as ``event_time`` and ``page`` plus the ``keep`` columns."""
-    typed = _staged(log, CLICK_SCHEMA, lambda d: click_fields(d, time_format), tuple(keep))
-    return typed.where(_present()).select(*keep, F.col("__a").alias("event_time"), F.col("__b").alias("page"))
+    typed = _staged(log, CLICK_SCHEMA, lambda d: click_fields(d, time_format), tuple(keep), barrier=True)
+    return typed.where(_valid_above_barrier()).select(
+        *keep, F.col("__a").alias("event_time"), F.col("__b").alias("page")
+    )
 
 
 def decode_messages(log: DataFrame) -> DataFrame:
@@ -78,8 +91,8 @@ def decode_messages(log: DataFrame) -> DataFrame:
 
 def valid_messages(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Only the messages that decode, as ``number`` (as sent) and ``date`` plus the ``keep`` columns."""
-    typed = _staged(log, MESSAGE_SCHEMA, message_fields, tuple(keep))
-    return typed.where(_present()).select(*keep, F.col("__a").alias("number"), F.col("__b").alias("date"))
+    typed = _staged(log, MESSAGE_SCHEMA, message_fields, tuple(keep), barrier=True)
+    return typed.where(_valid_above_barrier()).select(*keep, F.col("__a").alias("number"), F.col("__b").alias("date"))
 
 
 def decode_measurements(log: DataFrame, names: Sequence[str] = MEASUREMENT_FIELDS) -> DataFrame:
