@@ -286,3 +286,16 @@ def test_fare_totals_round_each_fare_to_cents_first(spark):
     fares = spark.createDataFrame([(7, t, 0.125), (7, t, 0.125), (7, t, 1.004)], "driverId BIGINT, startTime TIMESTAMP, totalFare FLOAT")
     row = driver_hourly_fares(fares).first()
     assert str(row.total_fare) == "1.26" and row.window_end.replace(tzinfo=None) == dt.datetime(2025, 3, 4, 9, 0)
+
+
+def test_hour_of_day_in_another_zone(spark):
+    from zoneinfo import ZoneInfo
+
+    stamps = [dt.datetime(2025, 3, 9, h, 30, tzinfo=UTC) for h in range(0, 24, 5)] + [dt.datetime(2025, 11, 2, 6, 30, tzinfo=UTC)]
+    df = spark.createDataFrame([(t,) for t in stamps], "tpep_pickup_datetime TIMESTAMP")
+    got = sorted((r.hour_of_day, r.total_trips) for r in marts.trips_by_hour(df, tz="America/New_York").collect())
+    want: dict = {}
+    for t in stamps:
+        h = t.astimezone(ZoneInfo("America/New_York")).hour
+        want[h] = want.get(h, 0) + 1
+    assert got == sorted(want.items())
