@@ -255,3 +255,14 @@ def test_largest_countries_job_writes_json_lines(spark, sf0001):
     assert [r["rank"] for r in out] == list(range(1, len(out) + 1)) and len(out) <= 10
     written = [json.loads(line.value) for line in spark.read.text(f"{folder}/top").collect()]
     assert sorted(w["rank"] for w in written) == [r["rank"] for r in out]
+
+
+def test_paged_read_with_text_keys_and_quotes(spark):
+    url = f"jdbc:derby:{_folder()}/db;create=true"
+    # Made-up zone names, including an apostrophe in a key.
+    rows = [("O'Hare", "a"), ("Bay", None), ("Alder", "c"), ("Zed", "d"), ("Mill", "e")]
+    df = spark.createDataFrame(rows, "name STRING, note STRING")
+    jdbc.jdbc_create(df, url, "PLACES", column_types="name VARCHAR(32)")
+    out = jdbc.jdbc_read_paged(spark, url, "PLACES", "name", 2)
+    assert out.rdd.getNumPartitions() == 3
+    assert sorted((r.name, r.note) for r in out.collect()) == sorted(rows, key=lambda r: r[0])
