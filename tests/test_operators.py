@@ -299,3 +299,24 @@ def test_hour_of_day_in_another_zone(spark):
         h = t.astimezone(ZoneInfo("America/New_York")).hour
         want[h] = want.get(h, 0) + 1
     assert got == sorted(want.items())
+
+
+def test_cluster_sessions_need_a_shared_checkpoint_folder():
+    from citystream.session import checkpoint_root
+
+    class Context:
+        master = "yarn"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Session:
+        sparkContext = Context()
+        conf = Conf()
+
+    with pytest.raises(RuntimeError):
+        checkpoint_root(Session())
