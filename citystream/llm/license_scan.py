@@ -100,8 +100,18 @@ class Notice:
             self.keys.setdefault(self.words[i], []).append(i)
 
 
-def find_notices(text: list[str], notices: list[Notice], least: float) -> Iterator[tuple[str, float, int, int]]:
-    """``(license, coverage, first word, end)`` of each notice in a text, overlapping ones once."""
+def find_notices(text: list[str], notices: list[Notice], least: float) -> list[tuple[str, float, int, int]]:
+    """``(license, coverage, first word, end)`` of each notice in a text; where several overlap, the best covered one."""
+    found, taken = [], []
+    for name, coverage, words, start, end in sorted(_candidates(text, notices, least), key=lambda x: (-x[1], -x[2], x[3], x[0])):
+        k = bisect_left(taken, (start, end))
+        if (k == 0 or taken[k - 1][1] <= start) and (k == len(taken) or taken[k][0] >= end):
+            taken.insert(k, (start, end))
+            found.append((name, coverage, start, end))
+    return sorted(found, key=lambda x: x[2])
+
+
+def _candidates(text: list[str], notices: list[Notice], least: float) -> Iterator[tuple[str, float, int, int, int]]:
     places: dict[str, list[int]] = {}
     wanted = {key for notice in notices for key in notice.keys}
     for i, word in enumerate(text):
@@ -118,7 +128,7 @@ def find_notices(text: list[str], notices: list[Notice], least: float) -> Iterat
             a, b = max(0, start - slack, end), min(len(text), start + size + slack)
             matched = align(text[a:b], notice.words)
             if matched and len(matched) >= least * size - 1e-9:
-                yield notice.license_id, len(matched) / size, a + matched[0][0], a + matched[-1][0] + 1
+                yield notice.license_id, len(matched) / size, len(matched), a + matched[0][0], a + matched[-1][0] + 1
                 end = a + matched[-1][0] + 1
 
 
