@@ -34,6 +34,11 @@ _VISIBLE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 _LEAD = np.zeros(256, dtype=bool)
 _LEAD[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 _VISIBLE[_LEAD] = False
+#: The visible character by which byte-level vocabularies write each byte: itself
+#: where it is printable Latin-1, and the others in order from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SHOWN = {byte: chr(byte) for byte in _PRINTABLE}
+_SHOWN |= {byte: chr(0x100 + i) for i, byte in enumerate(b for b in range(256) if b not in _SHOWN)}
 
 
 def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -48,6 +53,7 @@ class Encoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.vocabulary = self.tokenizer.get_vocab_size()
         self._forget()
 
@@ -58,13 +64,24 @@ class Encoder:
         self.ids = np.empty(0, dtype=np.uint32)
 
     def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = [self._encode_word(piece) if piece.removeprefix(" ").isalpha() else None for piece in pieces]
+        mixed = [i for i, ids in enumerate(found) if ids is None]
+        for i, encoding in zip(mixed, self.tokenizer.encode_batch_fast([pieces[i] for i in mixed], add_special_tokens=False)):
+            found[i] = encoding.ids
         length = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         self.known.update(zip(hashes, range(len(self.length), len(self.length) + len(hashes))))
         self.place = np.concatenate([self.place, len(self.ids) + np.cumsum(length) - length])
         self.length = np.concatenate([self.length, length])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=length.sum())])
 
+    def _encode_word(self, piece: str) -> list[int]:
+        """The ids of letters after at most one space, which the split pattern leaves whole."""
+        if piece.isascii():
+            shown = piece.replace(" ", _SHOWN[_SPACE])
+        else:
+            shown = piece.encode().decode("latin-1").translate(_SHOWN)
+        return [token.id for token in self.model.tokenize(shown)]
+
     def _group(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """The ids of each text of a group; text i is ``data[offsets[i]:offsets[i + 1]]``."""
         starts = _cuts(data, offsets)
