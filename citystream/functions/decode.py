@@ -1,6 +1,6 @@
 """Decoding of raw log payloads into typed columns.
 
-Every decoder returns native expressions (``from_json``, ``rlike``,
+Every decoder returns native expressions (``try_parse_json``, ``rlike``,
 ``try_to_timestamp``, ``split``, ``try_cast``): nothing leaves the JVM, and
 undecodable values become a ``valid = false`` flag instead of an error, so a
 job can keep, drop or quarantine them. Timestamps are parsed in the session
@@ -13,17 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Click payloads: {"timestamp": "dd-MM-yyyy HH:mm:ss:SSS", "page": "..."}.
-CLICK_SCHEMA = "timestamp STRING, page STRING"
 CLICK_TIME_FORMAT = "dd-MM-yyyy HH:mm:ss:SSS"
 CLICK_TIME_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{3}$"
 
 # Phone messages: {"number": "...", "date": "yyyy-MM-dd HH:mm:ss"}.
-MESSAGE_SCHEMA = "number STRING, date STRING"
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MESSAGE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 # Measurements: four decimal numbers, optionally quoted, extra fields ignored.
-DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def shape_of(fmt: str) -> str:
@@ -38,34 +36,30 @@ def strict_time(text: Column, fmt: str, shape: str) -> Column:
     return F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt)))
 
 
+def json_document(value: Column) -> Column:
+    """A payload parsed once, as the first element of an array that an end mark closes.
+
+    The mark shows whether the payload was one JSON value and nothing else.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
+
+
+def text_field(doc: Column, name: str) -> Column:
+    """A field of a parsed payload, if that is one JSON object and the field a JSON string."""
+    field = F.try_variant_get(doc, f"$[0].{name}", "variant")
+    alone = (F.try_variant_get(doc, "$[1]", "string") == "end") & F.try_variant_get(doc, "$[2]", "variant").isNull()
+    return F.when(alone & (F.schema_of_variant(field) == "STRING"), F.try_variant_get(field, "$", "string"))
+
+
 def click_fields(doc: Column, time_format: str = CLICK_TIME_FORMAT) -> tuple[Column, Column]:
     """(event_time, page) of a parsed click document; null when the field does not decode."""
     shape = CLICK_TIME_SHAPE if time_format == CLICK_TIME_FORMAT else shape_of(time_format)
-    return strict_time(doc["timestamp"], time_format, shape), doc["page"]
+    return strict_time(text_field(doc, "timestamp"), time_format, shape), text_field(doc, "page")
 
 
 def message_fields(doc: Column) -> tuple[Column, Column]:
     """(number, date) of a parsed phone-message document; null when the field does not decode."""
-    return doc["number"], strict_time(doc["date"], MESSAGE_TIME_FORMAT, MESSAGE_TIME_SHAPE)
-
-
-def decode_click(value: Column, time_format: str = CLICK_TIME_FORMAT) -> tuple[Column, Column, Column]:
-    """(valid, event_time, page) of a raw click payload; ``time_format`` is the click-time pattern."""
-    doc = F.from_json(value, CLICK_SCHEMA)
-    shape = CLICK_TIME_SHAPE if time_format == CLICK_TIME_FORMAT else shape_of(time_format)
-    event_time = strict_time(doc["timestamp"], time_format, shape)
-    page = doc["page"]
-    valid = F.coalesce(event_time.isNotNull() & page.isNotNull(), F.lit(False))
-    return valid, F.when(valid, event_time), F.when(valid, page)
-
-
-def decode_message(value: Column) -> tuple[Column, Column, Column]:
-    """(valid, number, date) of a raw phone-message payload."""
-    doc = F.from_json(value, MESSAGE_SCHEMA)
-    date = strict_time(doc["date"], MESSAGE_TIME_FORMAT, MESSAGE_TIME_SHAPE)
-    number = doc["number"]
-    valid = F.coalesce(date.isNotNull() & number.isNotNull(), F.lit(False))
-    return valid, F.when(valid, number), F.when(valid, date)
+    return text_field(doc, "number"), strict_time(text_field(doc, "date"), MESSAGE_TIME_FORMAT, MESSAGE_TIME_SHAPE)
 
 
 def decode_delimited_numbers(value: Column, count: int = 4, sep: str = ",") -> tuple[Column, list[Column]]:

@@ -12,18 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citystream.functions.decode import (
-    CLICK_SCHEMA,
     CLICK_TIME_FORMAT,
-    MESSAGE_SCHEMA,
     click_fields,
     decode_delimited_numbers,
+    json_document,
     message_fields,
 )
 
 MEASUREMENT_FIELDS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
 
-def _staged(log: DataFrame, schema: str, fields, keep: Sequence[str], barrier: bool = False) -> DataFrame:
+def _staged(log: DataFrame, fields, keep: Sequence[str], barrier: bool = False) -> DataFrame:
     """Parse each payload once, then derive the typed fields once.
 
     Two projections: the JSON document first, then the typed fields read from
@@ -36,7 +35,7 @@ def _staged(log: DataFrame, schema: str, fields, keep: Sequence[str], barrier: b
     time below it. No filter on the payloads could reach the scan anyway.
     """
     extra = [F.spark_partition_id().alias("__pid")] if barrier else []
-    parsed = log.select(*keep, F.from_json(F.col("value"), schema).alias("__doc"), *extra)
+    parsed = log.select(*keep, json_document(F.col("value")).alias("__doc"), *extra)
     a, b = fields(F.col("__doc"))
     carried = ["__pid"] if barrier else []
     return parsed.select(*keep, *carried, a.alias("__a"), b.alias("__b"))
@@ -53,7 +52,7 @@ def _valid_above_barrier() -> Column:
 
 def decode_clicks(log: DataFrame, time_format: str = CLICK_TIME_FORMAT) -> DataFrame:
     """Every click record with its position, decoded time and page (null when invalid) and raw value."""
-    typed = _staged(log, CLICK_SCHEMA, lambda d: click_fields(d, time_format), ("partition", "offset", "value"))
+    typed = _staged(log, lambda d: click_fields(d, time_format), ("partition", "offset", "value"))
     valid = _present()
     return typed.select(
         "partition",
@@ -69,7 +68,7 @@ def valid_clicks(
     log: DataFrame, keep: Sequence[str] = ("partition", "offset", "log_time"), time_format: str = CLICK_TIME_FORMAT
 ) -> DataFrame:
     """Only the clicks that decode, as ``event_time`` and ``page`` plus the ``keep`` columns."""
-    typed = _staged(log, CLICK_SCHEMA, lambda d: click_fields(d, time_format), tuple(keep), barrier=True)
+    typed = _staged(log, lambda d: click_fields(d, time_format), tuple(keep), barrier=True)
     return typed.where(_valid_above_barrier()).select(
         *keep, F.col("__a").alias("event_time"), F.col("__b").alias("page")
     )
@@ -77,7 +76,7 @@ def valid_clicks(
 
 def decode_messages(log: DataFrame) -> DataFrame:
     """Every phone-message record with its position, validity, number, date and raw value."""
-    typed = _staged(log, MESSAGE_SCHEMA, message_fields, ("partition", "offset", "value"))
+    typed = _staged(log, message_fields, ("partition", "offset", "value"))
     valid = _present()
     return typed.select(
         "partition",
@@ -91,7 +90,7 @@ def decode_messages(log: DataFrame) -> DataFrame:
 
 def valid_messages(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Only the messages that decode, as ``number`` (as sent) and ``date`` plus the ``keep`` columns."""
-    typed = _staged(log, MESSAGE_SCHEMA, message_fields, tuple(keep), barrier=True)
+    typed = _staged(log, message_fields, tuple(keep), barrier=True)
     return typed.where(_valid_above_barrier()).select(*keep, F.col("__a").alias("number"), F.col("__b").alias("date"))
 
 

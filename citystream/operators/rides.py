@@ -116,3 +116,28 @@ def ride_fare_window_join(rides: DataFrame, fares: DataFrame, window: str = "2 m
         "paymentType",
         "totalFare",
     )
+
+
+def driver_profiles(events: DataFrame, fares: DataFrame) -> DataFrame:
+    """One row per driver of either table: rides and taxis started, last start, fares and their total.
+
+    Both sides are aggregated first, so the join meets one row per driver however
+    many rides one of them made. A fare that is no finite number adds nothing.
+    """
+    started = lambda column: F.when(F.col("isStart"), F.col(column))
+    rides = events.groupBy("driverId").agg(
+        F.count_distinct(started("rideId")).alias("rides"),
+        F.count_distinct(started("taxiId")).alias("taxis"),
+        F.max(started("startTime")).alias("last_start"),
+    )
+    finite = F.when(F.abs("totalFare") < F.lit(float("inf")), F.col("totalFare"))
+    paid = fares.groupBy("driverId").agg(F.count("*").alias("fares"), F.sum(to_cents(finite)).alias("total_fare"))
+    none = F.lit(0).cast("long")
+    return rides.join(paid, "driverId", "full").select(
+        "driverId",
+        F.coalesce("rides", none).alias("rides"),
+        F.coalesce("taxis", none).alias("taxis"),
+        "last_start",
+        F.coalesce("fares", none).alias("fares"),
+        F.coalesce("total_fare", F.lit(0)).cast("decimal(18,2)").alias("total_fare"),
+    )

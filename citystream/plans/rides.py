@@ -226,6 +226,25 @@ r AS (
 SELECT window_end, driverId, total_fare, drivers::BIGINT AS drivers FROM r WHERE rn = 1
 """
 
+
+def driver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is known of every driver, from rides and fares together."""
+    return rides.driver_profiles(read_table(spark, data_dir, "ride_events"), read_table(spark, data_dir, "ride_fares"))
+
+
+DRIVER_PROFILE_SQL = """
+WITH r AS (
+  SELECT driverId, count(DISTINCT rideId) FILTER (isStart) AS rides, count(DISTINCT taxiId) FILTER (isStart) AS taxis,
+         max(startTime) FILTER (isStart) AS last_start
+  FROM ride_events GROUP BY driverId
+), f AS (
+  SELECT driverId, count(*) AS fares, sum(round(totalFare::DOUBLE, 2)::DECIMAL(18,2)) AS total_fare FROM ride_fares GROUP BY driverId
+)
+SELECT driverId, coalesce(rides, 0) AS rides, coalesce(taxis, 0) AS taxis, last_start, coalesce(fares, 0) AS fares,
+       coalesce(total_fare, 0)::DECIMAL(18,2) AS total_fare
+FROM r FULL JOIN f USING (driverId)
+"""
+
 RIDE_FARE_WINDOW_JOIN_SQL = """
 WITH s AS (
   SELECT rideId, startTime, taxiId, driverId, epoch_us(startTime) // 2000 AS w

@@ -23,9 +23,14 @@ PREDICTION_COLUMNS = ("partition", "offset", *FEATURES, "species", "message")
 def plain_decimal(col):
     """A double as its shortest decimal text with at least one digit after the point, never in E notation."""
     text = col.cast("string")
-    fixed = F.regexp_replace(col.cast("decimal(38,18)").cast("string"), "0+$", "")
-    fixed = F.when(fixed.endswith("."), F.concat(fixed, F.lit("0"))).otherwise(fixed)
-    return F.when(text.contains("E"), fixed).otherwise(text)
+    part = lambda i: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
+    exponent = F.coalesce(part(4).try_cast("int"), F.lit(0))
+    whole = F.rpad(digits, F.greatest(exponent + 1, F.lit(1)), "0")
+    rest = F.substr(digits, exponent + 2)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(text.contains("E"), F.concat(part(1), F.when(exponent < 0, small).otherwise(large))).otherwise(text)
 
 
 def prediction_message(features=FEATURES, label: str = "species"):
