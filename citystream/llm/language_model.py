@@ -113,7 +113,7 @@ class Arrays:
             found[which] = self.first_ids[shard] + at
         return found[codes]
 
-    def of_words(self, name: str, ids: np.ndarray, columns: int = 1) -> np.ndarray:
+    def of_words(self, name: str, dtype, ids: np.ndarray, columns: int = 1) -> np.ndarray:
         """Figures kept for each word, by known ids."""
         out = np.zeros((len(ids), columns), dtype=np.int64)
         order = np.argsort(ids, kind="stable")
@@ -121,7 +121,7 @@ class Arrays:
         for shard, (a, b) in enumerate(zip(bounds, bounds[1:])):
             if a < b:
                 which = order[a:b]
-                out[which] = self.get(name, shard, np.int64).reshape(-1, columns)[ids[which] - self.first_ids[shard]]
+                out[which] = self.get(name, shard, dtype).reshape(-1, columns)[ids[which] - self.first_ids[shard]]
         return out
 
 
@@ -249,7 +249,7 @@ def train(documents: DataFrame) -> Model:
         """Store a shard of pairs; send on what it adds to the figures of each word."""
         shard, keys, counts = _merged(table)
         _save(folder, f"pairs-{shard}", keys)
-        _save(folder, f"pair_counts-{shard}", counts.astype(np.uint32))
+        _save(folder, f"pair_counts-{shard}", counts.astype(np.float32))
         pair = _unmix(keys)
         before, after = (pair >> np.uint64(32)).astype(np.int64), (pair & np.uint64(0xFFFFFFFF)).astype(np.int64)
         ids, codes = np.unique(np.r_[before, after], return_inverse=True)
@@ -273,7 +273,7 @@ def train(documents: DataFrame) -> Model:
         total = np.zeros((first_ids[shard + 1] - first_ids[shard], 4), dtype=np.int64)
         for ids, figures in zip(table["ids"], table["figures"]):
             total[np.frombuffer(ids.as_buffer(), np.uint32)] += np.frombuffer(figures.as_buffer(), np.uint32).reshape(4, -1).T
-        _save(folder, f"figures-{shard}", total)
+        _save(folder, f"figures-{shard}", total.astype(np.uint32))
         of_words = _counts_of_counts(total[:, 3])
         row = {f"pair_n{k}": int(np.sum(table[f"n{k}"].to_numpy())) for k in (1, 2, 3, 4)}
         row |= {f"word_{k}": v for k, v in of_words.items()} | {"pairs": int(total[:, 3].sum()), "more": int((total[:, 3] > 2).sum())}
@@ -305,8 +305,8 @@ def _log_probabilities(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np
     distinct, codes = np.unique(ids, return_inverse=True)
     seen = distinct != UNKNOWN
     counts, figures = np.zeros(len(distinct)), np.zeros((len(distinct), 4))
-    counts[seen] = known.of_words("counts", distinct[seen])[:, 0]
-    figures[seen] = known.of_words("figures", distinct[seen], 4)
+    counts[seen] = known.of_words("counts", np.int64, distinct[seen])[:, 0]
+    figures[seen] = known.of_words("figures", np.uint32, distinct[seen], 4)
     of_words = np.array(model.word_discounts)
     before = figures[:, 3]
     word = (before - of_words[np.minimum(before, 3).astype(int)]) / max(model.word_pairs, 1) + model.word_share / (model.vocabulary + 1)
@@ -316,12 +316,12 @@ def _log_probabilities(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np
     first, second = codes[:-1], codes[1:]
     both = np.flatnonzero(seen[first] & seen[second])
     pair_codes, pairs = pd.factorize(_pair_keys(distinct[first[both]], distinct[second[both]]))
-    together = np.zeros(len(pairs), dtype=np.int64)
+    together = np.zeros(len(pairs))
     for shard, which, at in known.find("pairs", pairs):
-        together[which] = known.get("pair_counts", shard, np.uint32)[at]
+        together[which] = known.get("pair_counts", shard, np.float32)[at]
     together = together[pair_codes]
     chance = left[first] * word[second]
-    chance[both] += (together - np.array(model.pair_discounts)[np.minimum(together, 3)]) / counts[first[both]]
+    chance[both] += (together - np.array(model.pair_discounts)[np.minimum(together, 3).astype(int)]) / counts[first[both]]
     return np.log10(chance), counts[second]
 
 
