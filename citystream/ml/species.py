@@ -16,24 +16,24 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citystream.sources.files import EXACT_CSV, scan_csv_inferred
+
 FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 LABEL = "species"
 PREDICTED = "predicted"
 
 
 def complete_rows(df: DataFrame, features: Sequence[str] = FEATURES, label: str | None = LABEL) -> DataFrame:
-    """Rows with every feature (and, when given, the label) present."""
+    """Rows with every feature (and, when given, the label) present.
+
+    With a label, rows are meant for training, and those with a NaN feature are
+    left out too: no model can be fitted to them. They can still be scored.
+    """
     cond = F.lit(True)
     for c in list(features) + ([label] if label else []):
         cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
-def set_aside(df: DataFrame, features: Sequence[str] = FEATURES, label: str | None = LABEL) -> DataFrame:
-    """The rows :func:`complete_rows` leaves out."""
-    cond = F.lit(False)
-    for c in list(features) + ([label] if label else []):
-        cond = cond | F.col(c).isNull()
+    for c in features if label else []:
+        cond = cond & ~F.isnan(c)
     return df.where(cond)
 
 
@@ -55,18 +55,6 @@ def label_index_table(df: DataFrame, label: str = LABEL) -> DataFrame:
     return F.broadcast(index).join(counts, label, "inner").select(label, "label_index", "rows")
 
 
-def assemble_features(df: DataFrame, columns: Sequence[str] = FEATURES, out: str = "features") -> DataFrame:
-    """Pack numeric columns into one vector column (a null feature is an error)."""
-    return VectorAssembler(inputCols=list(columns), outputCol=out, handleInvalid="error").transform(df)
-
-
-def features_as_array(df: DataFrame, column: str = "features") -> DataFrame:
-    """The vector column as an array of doubles, for writing to plain formats."""
-    from pyspark.ml.functions import vector_to_array
-
-    return df.withColumn(column, vector_to_array(F.col(column)))
-
-
 def train_classifier(
     training: DataFrame,
     features: Sequence[str] = FEATURES,
@@ -77,10 +65,11 @@ def train_classifier(
     """Fit multinomial logistic regression (with intercept, no regularisation) on all given rows.
 
     Returns the scoring pipeline: feature packing, the fitted model and the
-    conversion of the predicted index back to the label name.
+    conversion of the predicted index back to the label name. A row with a NaN
+    feature favours no label and is given the first one.
     """
     indexer = fit_label_indexer(training, label)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label_index",
@@ -127,7 +116,8 @@ def training_report(model: PipelineModel, training: DataFrame, label: str = LABE
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col(PREDICTED) == F.col(label)).alias("correct"),
     )
-    index = label_index_table(training, label).select(label, "label_index")
+    labels = [(name, i) for i, name in enumerate(model_labels(model))]
+    index = training.sparkSession.createDataFrame(labels, f"{label} STRING, label_index INT")
     return per_label.join(F.broadcast(index), label, "inner").select(label, "label_index", "rows", "correct")
 
 
@@ -137,7 +127,7 @@ def train_from_csv(spark, csv_path: str, model_path: str) -> tuple[PipelineModel
     Rows with a missing feature or label are set aside. Returns the model and
     its report on the training rows.
     """
-    raw = spark.read.option("header", True).option("inferSchema", True).csv(csv_path)
+    raw = scan_csv_inferred(spark, csv_path, multiLine=True, **EXACT_CSV)
     training = complete_rows(raw.select(*[F.col(c).cast("double").alias(c) for c in FEATURES], F.col(LABEL)))
     model = train_classifier(training)
     save_pipeline(model, model_path)

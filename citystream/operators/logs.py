@@ -18,6 +18,7 @@ from citystream.functions.decode import (
     json_document,
     message_fields,
 )
+from citystream.operators.relational import order_limits, previous_in_order
 
 MEASUREMENT_FIELDS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
@@ -119,13 +120,14 @@ def last_n_per_partition(log: DataFrame, n: int = 5) -> DataFrame:
 
 
 def drop_consecutive_repeats(df: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
-    """Keep the first row of each run of equal ``value`` per ``key`` in ``order`` (nulls compare equal)."""
-    w = Window.partitionBy(key).orderBy(*order)
-    tagged = df.withColumn("__prev", F.lag(F.col(value)).over(w)).withColumn(
-        "__rn", F.row_number().over(w)
-    )
-    keep = (F.col("__rn") == 1) | ~F.col("__prev").eqNullSafe(F.col(value))
-    return tagged.where(keep).drop("__prev", "__rn")
+    """Keep the first row of each run of equal ``value`` per ``key`` in ``order`` (nulls compare equal).
+
+    The first column of ``order`` is a number or a time; see
+    :func:`~citystream.operators.relational.previous_in_order`.
+    """
+    tagged = df.withColumn("__value", F.struct(F.col(value)))
+    before = previous_in_order(tagged, key, order, "__value", order_limits(df, order[0]), "__previous")
+    return before.where(~F.col("__previous").eqNullSafe(F.col("__value"))).drop("__value", "__previous")
 
 
 def page_totals(clicks: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citystream.functions.numeric import to_cents
 from citystream.operators.geo import event_time
-from citystream.operators.relational import previous_in_order, with_global_position
+from citystream.operators.relational import order_limits, previous_in_order, with_global_position
 
 
 def order_lifecycle_events(events: DataFrame) -> DataFrame:
@@ -27,17 +27,16 @@ def order_lifecycle_events(events: DataFrame) -> DataFrame:
     return numbered.select("position", "rideId", "isStart", "event_time", "taxiId", "driverId")
 
 
-def driver_changes(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def driver_changes(events: DataFrame) -> DataFrame:
     """The first ride of every run of consecutive rides by one driver, per taxi.
 
     Uses START rows with exact repeats removed, ordered by start time and ride
-    id per taxi. The previous driver is found per (taxi, time bucket) segment
-    so that a taxi with a large share of all rides is spread over many tasks.
+    id per taxi. A taxi's rides are split at quantiles of the start time, so that a taxi with a large share of all rides is spread over many tasks.
     """
     starts = events.where(F.col("isStart")).dropDuplicates()
     starts = starts.select("taxiId", "rideId", "startTime", "driverId")
-    bucket = F.floor(F.unix_seconds(F.col("startTime")) / F.lit(bucket_seconds))
-    prev = previous_in_order(starts, "taxiId", ["startTime", "rideId"], "driverId", bucket, "prev_driver")
+    limits = order_limits(events, "startTime")
+    prev = previous_in_order(starts, "taxiId", ["startTime", "rideId"], "driverId", limits, "prev_driver")
     keep = F.col("prev_driver").isNull() | (F.col("prev_driver") != F.col("driverId"))
     return prev.where(keep).select("taxiId", "rideId", "startTime", "driverId")
 
@@ -141,3 +140,27 @@ def driver_profiles(events: DataFrame, fares: DataFrame) -> DataFrame:
         F.coalesce("fares", none).alias("fares"),
         F.coalesce("total_fare", F.lit(0)).cast("decimal(18,2)").alias("total_fare"),
     )
+
+
+def ride_ledger(events: DataFrame, fares: DataFrame) -> DataFrame:
+    """One row per ride of either table: its START, END, duration in seconds, and fares.
+
+    The earliest START and END count, and fare rows that are equal in every column
+    count once, so repeated deliveries change nothing. A fare that is no finite
+    number adds 0. What a missing part would give is null.
+    """
+    started, ended = F.col("isStart") & F.col("startTime").isNotNull(), ~F.col("isStart")
+    start = F.struct("startTime", F.col("taxiId").isNull(), "taxiId", F.col("driverId").isNull(), "driverId")
+    rides = events.groupBy("rideId").agg(F.min(F.when(started, start)).alias("s"), F.min(F.when(ended, F.col("endTime"))).alias("end_time"))
+    finite = F.when(F.abs("totalFare") < F.lit(float("inf")), F.col("totalFare")).otherwise(0.0)
+    paid = fares.distinct().groupBy(F.col("rideId").alias("paid")).agg(F.count("*").alias("fares"), F.sum(to_cents(finite)).alias("total_fare"))
+    return rides.join(paid, F.col("rideId").eqNullSafe(F.col("paid")), "full").select(
+        F.coalesce("rideId", "paid").alias("rideId"),
+        "s.taxiId",
+        "s.driverId",
+        F.col("s.startTime").alias("start_time"),
+        "end_time",
+        ((F.unix_micros("end_time") - F.unix_micros("s.startTime")) / 1e6).alias("duration_seconds"),
+        F.coalesce("fares", F.lit(0).cast("long")).alias("fares"),
+        F.col("total_fare").cast("decimal(18,2)").alias("total_fare"),
+    )

@@ -87,21 +87,21 @@ FROM w GROUP BY k, page
 """
 
 
-def click_page_transitions(spark: SparkSession, data_dir: str, bucket_size: int = 100_000) -> DataFrame:
+def click_page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid clicks whose page differs from the previous valid click of the same log partition.
 
     Consecutive clicks on one page collapse to their first click, leaving the
     navigation path of each log partition in offset order. The previous click
-    is found per (partition, offset block) with a carry-over between blocks,
+    is found per part of a log partition, split at quantiles of the offset,
     so a log partition holding most of the log still spreads over many tasks.
     """
     from pyspark.sql import functions as F
 
-    from citystream.operators.relational import previous_in_order
+    from citystream.operators.relational import order_limits, previous_in_order
 
-    clicks = valid_clicks(clicks_log(spark, data_dir), keep=("partition", "offset"))
-    block = F.floor(F.col("offset") / F.lit(bucket_size))
-    prev = previous_in_order(clicks, "partition", ["offset"], "page", block, "previous_page")
+    log = clicks_log(spark, data_dir)
+    clicks = valid_clicks(log, keep=("partition", "offset"))
+    prev = previous_in_order(clicks, "partition", ["offset"], "page", order_limits(log, "offset"), "previous_page")
     changed = F.col("previous_page").isNull() | (F.col("previous_page") != F.col("page"))
     return prev.where(changed).select("partition", "offset", "event_time", "page", "previous_page")
 

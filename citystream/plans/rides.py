@@ -271,3 +271,26 @@ def driver_hourly_fares_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_fare_window_join_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the ride-to-fare window join over the whole tables."""
     return rides.ride_fare_window_join(ride_events(spark, data_dir), ride_fares(spark, data_dir))
+
+
+def ride_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end, duration and fares of every ride, also of rides of which a part is missing."""
+    return rides.ride_ledger(ride_events(spark, data_dir), ride_fares(spark, data_dir))
+
+
+RIDE_LEDGER_SQL = """
+WITH s AS (
+  SELECT rideId, taxiId, driverId, startTime FROM ride_events WHERE isStart
+  QUALIFY row_number() OVER (PARTITION BY rideId ORDER BY startTime, taxiId, driverId) = 1
+), e AS (
+  SELECT rideId, min(endTime) AS end_time FROM ride_events WHERE NOT isStart GROUP BY rideId
+), f AS (
+  SELECT rideId, count(*)::BIGINT AS fares,
+         sum(CASE WHEN isfinite(totalFare) THEN round(totalFare::DOUBLE::DECIMAL(38,10), 2) ELSE 0 END)::DECIMAL(18,2) AS total_fare
+  FROM (SELECT DISTINCT * FROM ride_fares) GROUP BY rideId
+), r AS (SELECT rideId FROM ride_events UNION SELECT rideId FROM ride_fares)
+SELECT r.rideId, s.taxiId, s.driverId, s.startTime AS start_time, e.end_time,
+       (epoch_us(e.end_time) - epoch_us(s.startTime)) / 1e6 AS duration_seconds,
+       coalesce(f.fares, 0)::BIGINT AS fares, f.total_fare
+FROM r LEFT JOIN s USING (rideId) LEFT JOIN e USING (rideId) LEFT JOIN f USING (rideId)
+"""

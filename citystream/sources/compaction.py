@@ -9,13 +9,16 @@ The job writes the merged records to a staging folder inside the destination
 (its name starts with ``_``, which readers skip), checks per-directory record
 counts against the inputs, and only then swaps each staged directory into
 place; a replaced directory is moved aside under the same staging folder, not
-deleted. Source files are left as they are.
+deleted. Source files stay, or are moved aside on request.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,63 +48,71 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _read_tree(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    return spark.read.format(fmt).option("basePath", path).load(path)
+def _read_tree(spark: SparkSession, root: str, fmt: str, directories: Iterable[str] = ("",)) -> DataFrame:
+    paths = [f"{root.rstrip('/')}/{name}" for name in directories]
+    return spark.read.format(fmt).option("basePath", root).load(paths)
 
 
-def _counts(df: DataFrame, column: str) -> dict:
-    return {r[0]: r[1] for r in df.groupBy(column).agg(F.count(F.lit(1))).collect()}
+def _counts(df: DataFrame, column: str) -> Counter:
+    return Counter({r[0]: r[1] for r in df.groupBy(column).agg(F.count(F.lit(1))).collect()})
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or directory to a path that must not exist yet."""
+    fs, new, jvm = _fs(spark, target)
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(jvm.org.apache.hadoop.fs.Path(source), new):
+        raise RuntimeError(f"could not move {source} to {target}")
 
 
 def compact_partitions(
-    spark: SparkSession, src: str, dst: str, column: str, fmt: str = "parquet"
+    spark: SparkSession, src: str, dst: str, column: str, fmt: str = "parquet", retire_source: bool = False
 ) -> CompactionResult:
     """Merge each ``column=value`` directory of ``src`` (plus ``dst``'s records) into one file in ``dst``.
 
-    Every record of the source and of the destination's existing directories
-    ends up exactly once in the destination. Raises
-    :class:`CompactionCheckFailed` without touching ``dst`` if the staged
-    counts do not add up.
+    Only directories that receive records are rewritten. Raises
+    :class:`CompactionCheckFailed` without touching ``dst`` if the staged counts
+    do not add up.
+
+    With ``retire_source`` the files that were read are moved to ``_compaction``
+    inside ``src`` once their records are in place, so a second run adds nothing.
+    Without it, another run over the same source adds its records again.
     """
+    src, dst = src.rstrip("/"), dst.rstrip("/")
+    received = sorted(name for name, files in files_per_directory(spark, src, column).items() if files)
+    if not received:
+        return CompactionResult(0, 0, "")
     run = uuid.uuid4().hex
-    staging_root = f"{dst.rstrip('/')}/{STAGING_DIR}/{run}"
+    staging_root = f"{dst}/{STAGING_DIR}/{run}"
     staging = f"{staging_root}/staged"
-    staged_in = _read_tree(spark, src, fmt)
-    parts = [staged_in]
-    if path_exists(spark, dst):
-        existing = _read_tree(spark, dst, fmt)
-        if column in existing.columns:
-            parts.append(existing.select(*staged_in.columns))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
+    incoming = _read_tree(spark, src, fmt, received)
+    consumed = incoming.inputFiles() if retire_source else []
+    present = [name for name in received if path_exists(spark, f"{dst}/{name}")]
+    merged, expected = incoming, _counts(incoming, column)
+    if present:
+        existing = _read_tree(spark, dst, fmt, present).select(*incoming.columns)
+        merged, expected = merged.unionByName(existing), expected + _counts(existing, column)
 
     # One task per directory value: each directory gets exactly one file.
     merged.repartition(column).write.mode("errorifexists").partitionBy(column).format(fmt).save(staging)
-
-    expected: dict = {}
-    for p in parts:
-        for k, n in _counts(p, column).items():
-            expected[k] = expected.get(k, 0) + n
-    staged_counts = _counts(_read_tree(spark, staging, fmt), column)
-    if staged_counts != expected:
-        raise CompactionCheckFailed(f"staged counts {staged_counts} differ from inputs {expected}")
-
-    fs, staging_path, jvm = _fs(spark, staging)
-    replaced = f"{staging_root}/replaced"
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(replaced))
-    moved = 0
-    for status in fs.listStatus(staging_path):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(f"{column}="):
-            continue
-        target = jvm.org.apache.hadoop.fs.Path(f"{dst.rstrip('/')}/{name}")
-        if fs.exists(target):
-            fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{replaced}/{name}"))
-        if not fs.rename(status.getPath(), target):
-            raise RuntimeError(f"could not move {status.getPath()} to {target}")
-        moved += 1
-    return CompactionResult(moved, sum(expected.values()), staging_root)
+    staged = _counts(_read_tree(spark, staging, fmt), column)
+    if staged != expected:
+        raise CompactionCheckFailed(f"staged counts {staged} differ from inputs {expected}")
+
+    for name in received:
+        replaced = f"{staging_root}/replaced/{name}"
+        if name in present:
+            _move(spark, f"{dst}/{name}", replaced)
+        try:
+            _move(spark, f"{staging}/{name}", f"{dst}/{name}")
+        except Exception:
+            if name in present:
+                _move(spark, replaced, f"{dst}/{name}")
+            raise
+    for path in consumed:
+        directory, file = unquote(path).rsplit("/", 2)[1:]
+        _move(spark, f"{src}/{directory}/{file}", f"{src}/{STAGING_DIR}/{run}/{directory}/{file}")
+    return CompactionResult(len(received), sum(expected.values()), staging_root)
 
 
 def read_compacted(spark: SparkSession, dst: str, fmt: str = "parquet") -> DataFrame:

@@ -50,14 +50,36 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def scan_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """CSV with every column as a string; without a header, columns are _c0, _c1, ..."""
-    return spark.read.option("header", header).option("inferSchema", False).csv(path)
+#: How CSV files are written so that :func:`scan_csv` returns every text as it was: blanks stay,
+#: quotes double, line breaks are quoted, and a null differs from an empty text.
+EXACT_CSV = {
+    "header": True,
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "escape": '"',
+    "quoteAll": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def scan_csv(spark: SparkSession, path: str, header: bool = True, **options) -> DataFrame:
+    """CSV with every column as a string; without a header, columns are _c0, _c1, ...
+
+    ``options`` are those of Spark's CSV reader. With ``multiLine=True`` values may
+    hold line breaks; each file is then read by one task.
+    """
+    return spark.read.options(**{"header": header, "inferSchema": False} | options).csv(path)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
     """CSV with a header line and types inferred from the data."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return scan_csv(spark, path, **{"inferSchema": True} | options)
+
+
+def sink_csv(df: DataFrame, path: str) -> None:
+    """Write CSV files that keep every text exactly (see :data:`EXACT_CSV`)."""
+    df.write.options(**EXACT_CSV).csv(path)
 
 
 def scan_text_fields(

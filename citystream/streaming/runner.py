@@ -12,20 +12,23 @@ right after the watermark operator and never reaches a result.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
-# Event time carried by the end-of-input marker.
-END_OF_INPUT_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
+# Event time of the end-of-input marker in seconds: the year 33658, later than any time that data can write with a four-digit year.
+END_OF_INPUT_SECONDS = 10**12
+# Tells marker rows from data between the source and the watermark.
+MARKER = "__end_of_input"
 
-
-_MARKERS: dict[str, tuple[StructType, str]] = {}
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def with_end_of_input(stream: DataFrame, ts: str, marker_dir: str) -> DataFrame:
@@ -36,42 +39,46 @@ def with_end_of_input(stream: DataFrame, ts: str, marker_dir: str) -> DataFrame:
     It stays empty until :func:`close_input` writes the markers, after the
     data has been drained: the first marker moves the watermark to the far
     future, the second makes one more micro-batch run under that watermark,
-    which closes every window and fires every pending timeout (a run with
-    ``availableNow`` stops without a trailing empty batch). Marker rows carry
-    nulls except for the event time; :func:`watermarked` removes them right
-    after the watermark operator. That filter refers to the event-time
-    column, which keeps the optimizer from pushing it below the watermark,
-    where it would hide the markers from it. For the same reason, row filters
-    belong before this call: a later filter that rejects nulls and does not
-    mention the event time would be pushed below the watermark and drop the
-    markers.
+    which closes every window and fires every pending deadline (a run with
+    ``availableNow`` stops without a trailing empty batch). :func:`watermarked`
+    removes the markers right after the watermark operator. They hold zeros, as a
+    join pushes "key is not null" below the watermark. Row filters belong before
+    this call, since they would be pushed there too and could drop the markers.
+
+    Raises ``ValueError`` when the input was declared ended before: the
+    checkpoint's watermark then lies in the far future, and every new row would
+    be dropped as late. Such a stream starts anew with new folders.
     """
     spark = stream.sparkSession
-    schema = StructType([StructField(f.name, f.dataType, True) for f in stream.schema.fields])
-    _make_dirs(spark, f"{marker_dir}/markers")
-    _MARKERS[marker_dir] = (schema, ts)
-    marker_stream = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{marker_dir}/markers/*")
-    )
-    return stream.unionByName(marker_stream)
+    fs, markers = _folder(spark, f"{marker_dir}/markers")
+    fs.mkdirs(markers)
+    if len(fs.listStatus(markers)):
+        raise ValueError(f"the input of {marker_dir} has ended; start with a new checkpoint and marker folder")
+    ends = spark.readStream.schema("time TIMESTAMP").option("maxFilesPerTrigger", 1).parquet(f"{marker_dir}/markers/*")
+    filler = lambda kind: F.lit(0 if isinstance(kind, (NumericType, StringType)) else None).cast(kind)
+    others = [filler(f.dataType).alias(f.name) for f in stream.schema.fields if f.name != ts]
+    marked = ends.select(F.col("time").alias(ts), *others, F.lit(True).alias(MARKER))
+    return stream.withColumn(MARKER, F.lit(False)).unionByName(marked)
 
 
 def close_input(spark: SparkSession, marker_dir: str) -> None:
     """Declare the input of a stream built with :func:`with_end_of_input` ended."""
-    schema, ts = _MARKERS[marker_dir]
-    row = tuple(END_OF_INPUT_TIME if f.name == ts else None for f in schema.fields)
-    marker = spark.createDataFrame([row], schema).coalesce(1)
+    marker = spark.range(1).coalesce(1).select(F.timestamp_seconds(F.lit(END_OF_INPUT_SECONDS)).alias("time"))
     for _ in range(2):
         marker.write.mode("errorifexists").parquet(f"{marker_dir}/markers/{uuid.uuid4().hex}")
 
 
 def run_to_end(
-    writer: DataStreamWriter, spark: SparkSession, marker_dir: str, state_partitions: int | None = None
+    writer: DataStreamWriter,
+    spark: SparkSession,
+    marker_dir: str,
+    state_partitions: int | None = None,
+    state_on_disk: bool = False,
 ) -> StreamRun:
     """Drain the available input, then close it and run once more so every window and deadline closes."""
-    first = run_available(writer, state_partitions=state_partitions)
+    first = run_available(writer, state_partitions=state_partitions, state_on_disk=state_on_disk)
     close_input(spark, marker_dir)
-    second = run_available(writer, state_partitions=state_partitions)
+    second = run_available(writer, state_partitions=state_partitions, state_on_disk=state_on_disk)
     return StreamRun(
         second.query_id,
         first.batches + second.batches,
@@ -81,16 +88,21 @@ def run_to_end(
     )
 
 
-def _make_dirs(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+def _folder(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
 def watermarked(stream: DataFrame, ts: str, delay: str) -> DataFrame:
-    """Apply the event-time watermark, then drop any end-of-input marker rows."""
-    t = F.col(ts)
-    return stream.withWatermark(ts, delay).where(t.isNull() | (t < F.lit(END_OF_INPUT_TIME)))
+    """Apply the event-time watermark, then drop any end-of-input marker rows.
+
+    The condition names the event time, which keeps the optimizer from moving it
+    below the watermark, where it would hide the markers.
+    """
+    marked = stream.withWatermark(ts, delay)
+    if MARKER not in stream.columns:
+        return marked
+    return marked.where(~F.col(MARKER) | (F.col(ts) < F.timestamp_seconds(F.lit(END_OF_INPUT_SECONDS)))).drop(MARKER)
 
 
 @dataclass
@@ -104,30 +116,40 @@ class StreamRun:
     progress: list[dict] = field(default_factory=list)
 
 
-def _start(writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
-    """Start a query; ``state_partitions`` fixes its shuffle and state partitions at the first run.
+def _start(writer: DataStreamWriter, settings: dict[str, str]) -> StreamingQuery:
+    """Start a query under ``settings``, and restore the session's own values.
 
-    A stream captures the session's configuration when it starts (and keeps
-    its state partitioning in the checkpoint afterwards), so the setting is
-    applied for the start only and the session's own value is restored.
+    A stream captures the session's configuration when it starts, and keeps its
+    state partitioning and store in the checkpoint afterwards.
     """
-    if state_partitions is None:
-        return writer.start()
     spark = SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_available(
-    writer: DataStreamWriter, timeout_s: float | None = None, state_partitions: int | None = None
+    writer: DataStreamWriter,
+    timeout_s: float | None = None,
+    state_partitions: int | None = None,
+    state_on_disk: bool = False,
 ) -> StreamRun:
-    """Process everything available now, in as many micro-batches as needed, then stop."""
-    query: StreamingQuery = _start(writer.trigger(availableNow=True), state_partitions)
+    """Process everything available now, in as many micro-batches as needed, then stop.
+
+    ``state_partitions`` sets the shuffle and state partitions of the first run.
+    With ``state_on_disk`` state lives in RocksDB instead of on the heap, for
+    streams that keep single rows, such as joins.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    query = _start(writer.trigger(availableNow=True), settings | (DISK_STATE if state_on_disk else {}))
     try:
         finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
         if finished is False:
@@ -160,22 +182,15 @@ def read_back(spark: SparkSession, fmt: str, path: str, schema: StructType | Non
     return reader.load(path)
 
 
-def stream_static_join(stream: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Enrich a stream from a static lookup table.
-
-    The lookup table is broadcast when its size is within the broadcast
-    bound, so every micro-batch joins locally without shuffling the stream.
-    """
-    from citystream.operators.relational import small_side
-
-    return stream.join(small_side(dim), on=on, how=how)
+# Times in published JSON keep their microseconds.
+RECORD_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def encode_records(df: DataFrame, encoding: str = "json", sep: str = ",") -> DataFrame:
     """One text ``value`` per row: a compact JSON object, or the values joined by ``sep``."""
     cols = [F.col(f"`{c}`") for c in df.columns]
     if encoding == "json":
-        return df.select(F.to_json(F.struct(*cols)).alias("value"))
+        return df.select(F.to_json(F.struct(*cols), {"timestampFormat": RECORD_TIME}).alias("value"))
     if encoding == "delimited":
         return df.select(F.concat_ws(sep, *[c.cast("string") for c in cols]).alias("value"))
     raise ValueError(f"encoding must be json or delimited, not {encoding!r}")

@@ -5,6 +5,7 @@ import math
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from citystream.ml import species as ml
 from citystream.operators import marts, relational
 from citystream.plans import messages, publish, rides, species, streams, taxi
 from citystream.sources import jdbc
+from citystream.sources.files import EXACT_CSV, scan_csv, sink_csv
 from citystream.sources.compaction import compact_partitions, files_per_directory, read_compacted
 
 
@@ -25,12 +27,51 @@ def test_paged_read_splits_into_disjoint_pages(spark, size, parts):
     users = spark.range(1, 51).select(F.col("id").alias("user_id"), F.concat(F.lit("u"), F.col("id")).alias("name"))
     jdbc.jdbc_create(users, url, "USERS")
     df = jdbc.jdbc_read_paged(spark, url, "USERS", "user_id", size)
-    assert df.rdd.getNumPartitions() == parts
+    assert df.rdd.getNumPartitions() == parts + (size > 0)
     sizes = df.rdd.glom().map(len).collect()
     assert max(sizes) <= (size if size > 0 else 50)
     assert sorted(r.user_id for r in df.collect()) == list(range(1, 51))
 
 
+def test_pages_follow_the_order_of_the_database():
+    """Pages of three keys under an order that ignores case neither lose nor repeat a key."""
+    keys = sorted(["B", "D", "a", "c", "E", "f", "g"], key=str.lower)
+    limits = keys[3::3]
+    con = duckdb.connect()
+    con.execute("SET default_collation = 'nocase'")
+    con.execute("CREATE TABLE t (k VARCHAR, n INT)")
+    con.executemany("INSERT INTO t VALUES (?, ?)", [(k, i) for i, k in enumerate([*keys, None])])
+    # The standard form of the query, as sent to all databases but Derby.
+    found = con.execute(jdbc.page_limits_query("jdbc:other:x", "t", "k", 3) + " ORDER BY n").fetchall()
+    assert [k for k, _ in found] == limits
+    pages = [[k for (k,) in con.execute(f"SELECT k FROM t WHERE {p}").fetchall()] for p in jdbc.page_predicates(limits, "k")]
+    assert [sorted(p, key=str.lower) for p in pages[:-1]] == [keys[:3], keys[3:6], keys[6:]]
+    assert pages[-1] == [None]
+
+
+def test_create_refuses_an_existing_table_and_overwrite_keeps_its_definition(spark):
+    url = f"jdbc:derby:{_folder()}/db;create=true"
+    jdbc.jdbc_execute(spark, url, 'CREATE TABLE T ("a" VARCHAR(7), "n" SMALLINT)')
+    df = spark.createDataFrame([("x", 1), ("y", 2)], "a STRING, n INT")
+    with pytest.raises(Exception, match="already exists"):
+        jdbc.jdbc_create(df, url, "T")
+    jdbc.jdbc_append(df, url, "T")
+    jdbc.jdbc_overwrite(df.where("n = 2"), url, "T")
+    kept = spark.read.format("jdbc").options(url=url, dbtable="T").load()
+    assert [tuple(r) for r in kept.collect()] == [("y", 2)]
+    with pytest.raises(Exception, match="truncat"):
+        jdbc.jdbc_append(df.withColumn("a", F.lit("longer than 7")), url, "T")
+
+
+def test_csv_keeps_texts_exactly(spark):
+    # Made-up texts that plain CSV would change.
+    rows = [("a\nb", 1), ("", 2), (None, 3), (' "q", ', 4), ("\\", 5)]
+    folder = _folder()
+    sink_csv(spark.createDataFrame(rows, "t STRING, n INT").repartition(2), f"{folder}/csv")
+    back = scan_csv(spark, f"{folder}/csv", multiLine=True, **EXACT_CSV)
+    assert sorted(((r.t, int(r.n)) for r in back.collect()), key=lambda r: r[1]) == rows
+
+
 def test_append_keeps_definition_and_adds_rows_again(spark):
     url = f"jdbc:derby:{_folder()}/db;create=true"
     jdbc.jdbc_execute(spark, url, 'CREATE TABLE T ("a" CLOB, "b" CLOB)')
@@ -60,7 +101,10 @@ def test_compaction_merges_into_one_file_per_directory(spark, sf0001):
     new = log.where(F.col("offset") >= 20)
     old.where(F.col("partition") < 3).repartition("partition").write.partitionBy("partition").parquet(f"{folder}/dst")
     new.unionByName(old.where(F.col("partition") >= 3)).repartition(5).write.partitionBy("partition").parquet(f"{folder}/src")
-    result = compact_partitions(spark, f"{folder}/src", f"{folder}/dst", "partition")
+    result = compact_partitions(spark, f"{folder}/src", f"{folder}/dst", "partition", retire_source=True)
+    files = {name: os.listdir(f"{folder}/dst/{name}") for name in files_per_directory(spark, f"{folder}/dst", "partition")}
+    assert compact_partitions(spark, f"{folder}/src", f"{folder}/dst", "partition", retire_source=True).records == 0
+    assert files == {name: os.listdir(f"{folder}/dst/{name}") for name in files}
     out = read_compacted(spark, f"{folder}/dst").select(*log.columns)
     key = lambda r: (r.partition, r.offset)
     assert sorted(map(key, out.collect())) == sorted(map(key, log.collect()))
@@ -167,12 +211,6 @@ def test_late_click_accounting_adds_up(spark, sf001):
     assert totals[0] == valid_clicks(valid, keep=()).count()
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    small = spark.range(10)
-    assert relational.bounded_rows(small, 10)
-    assert not relational.bounded_rows(small, 9)
-
-
 def test_route_traffic_matches_brute_force_on_real_rides(spark, sf0001):
     from test_operators import _brute_cells
 
@@ -264,5 +302,5 @@ def test_paged_read_with_text_keys_and_quotes(spark):
     df = spark.createDataFrame(rows, "name STRING, note STRING")
     jdbc.jdbc_create(df, url, "PLACES", column_types="name VARCHAR(32)")
     out = jdbc.jdbc_read_paged(spark, url, "PLACES", "name", 2)
-    assert out.rdd.getNumPartitions() == 3
+    assert out.rdd.getNumPartitions() == 4
     assert sorted((r.name, r.note) for r in out.collect()) == sorted(rows, key=lambda r: r[0])

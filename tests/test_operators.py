@@ -193,7 +193,7 @@ def test_previous_in_order_matches_plain_lag(spark):
     # Key 1 is hot: it takes every third row of the other keys.
     rows = [(k if i % 3 else 1, i * 4 + k, (i * 37) % 5) for k in range(4) for i in range(300)]
     df = spark.createDataFrame(rows, "k INT, t INT, v INT")
-    got = relational.previous_in_order(df, "k", ["t"], "v", F.floor(F.col("t") / 17), "p")
+    got = relational.previous_in_order(df, "k", ["t"], "v", relational.order_limits(df, "t", 17), "p")
     want = df.withColumn("p", F.lag("v").over(Window.partitionBy("k").orderBy("t")))
     key = lambda r: (r.k, r.t, r.v, -1 if r.p is None else r.p)
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
