@@ -36,6 +36,8 @@ SKETCH = 64
 #: sample strays by more than this many standard deviations (under 1 in 10^6 for
 #: a pair just at the threshold, and far less above it).
 DEVIATIONS = 5
+#: Flipping this bit makes the signed order of stored values that of the hashes.
+TOP_BIT = np.uint64(1 << 63)
 
 
 def least_common(size: Column, union: Column) -> Column:
@@ -65,7 +67,7 @@ def _sketches(shingle_words: int):
                     batch.column(0),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([(s[:SKETCH] ^ TOP_BIT).view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ],
                 names=["doc_id", "n_shingles", "digest", "sketch"],
             )
