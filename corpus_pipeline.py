@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)``, works on all that the stage before it
 kept, and is written before the next one starts. All but the last return the
-columns of ``documents``.
+columns of ``documents`` and ``row_id``, which the first one gives to every row:
+``doc_id`` may repeat or be null, so later stages tell rows apart by ``row_id``.
 """
 
 from __future__ import annotations
@@ -17,25 +18,31 @@ from citystream.plans.tables import read_table
 END_OF_TEXT = 50256
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts with the number of their row for an id."""
+    return docs.select(F.col("row_id").alias("doc_id"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents in which no language can be told: those without any letter."""
     model = language_id.train(docs)
-    found = language_id.identify_languages(docs, model)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    numbered = docs.withColumn("row_id", F.monotonically_increasing_id())
+    found = language_id.identify_languages(numbered, model)
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(numbered.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"), shingle_words=5)
-    others = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    groups = near_duplicates.near_duplicates(_by_row(docs), shingle_words=5)
+    others = groups.where("not kept").select(F.col("doc_id").alias("row_id"))
+    return docs.join(others, "row_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur more than once; drop what is then empty."""
-    kept = repeated_passages.remove_repeated_passages(docs.select("doc_id", "text"), window=35)
-    changed = kept.where("n_removed > 0").select("doc_id", "kept_text").dropDuplicates(["doc_id"])
-    joined = docs.join(changed, "doc_id", "left")
+    kept = repeated_passages.remove_repeated_passages(_by_row(docs), window=35)
+    changed = kept.where("n_removed > 0").select(F.col("doc_id").alias("row_id"), "kept_text")
+    joined = docs.join(changed, "row_id", "left")
     text = F.coalesce("kept_text", "text")
     columns = {"text": text, "n_chars": F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("kept_text").cast("long"))}
     return joined.where(F.col("kept_text").isNull() | (F.trim("kept_text") != "")).select(*(columns.get(c, F.col(c)).alias(c) for c in docs.columns))
@@ -43,8 +50,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    leaks = benchmark_leaks.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = benchmark_leaks.find_leaks(_by_row(docs), read_table(spark, data_dir, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
