@@ -66,8 +66,8 @@ def family_of(language: str) -> str:
     return next((family for family, codes in FAMILIES.items() if code in codes.split()), language)
 
 
-def _features(column: pa.Array) -> Iterator[tuple[range, np.ndarray]]:
-    """A row of unit length per text: square roots of its sequence counts."""
+def _features(column: pa.Array) -> Iterator[tuple[range, np.ndarray, np.ndarray]]:
+    """A row of unit length per text, the square roots of its sequence counts, and whether it has a letter A-Z."""
     for rows, data, offsets in text_groups(column, most=TEXTS_AT_ONCE):
         folded = _FOLD[data]
         out = np.zeros((len(rows), FEATURES), dtype=np.float32)
@@ -79,12 +79,13 @@ def _features(column: pa.Array) -> Iterator[tuple[range, np.ndarray]]:
         out[:, 0] = 0
         np.sqrt(out, out=out)
         out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
-        yield rows, out
+        latin = (folded >= 0x61) & (folded <= 0x7A)
+        yield rows, out, np.array([latin[a:b].any() for a, b in zip(offsets, offsets[1:])], dtype=bool)
 
 
 def _feature_rows(batches):
     for batch in batches:
-        for rows, found in _features(batch.column(1)):
+        for rows, found, _ in _features(batch.column(1)):
             flat = pa.array(found.ravel())
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, FEATURES, dtype=np.int32)), flat)
             yield pa.RecordBatch.from_arrays([batch.column(0)[rows.start : rows.stop], lists], names=["lang", "features"])
@@ -151,7 +152,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
             languages, scores = [], []
-            for rows, features in _features(texts):
+            for rows, features, latin in _features(texts):
                 found = np.full(len(rows), UNDETERMINED, dtype=object)
                 sure = np.zeros(len(rows))
                 if families:
@@ -162,7 +163,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                         language, score = _decide(members, model.duels.get(families[k], []), features[own])
                         found[own] = np.array(members, dtype=object)[language]
                         sure[own] = family_score[own] * score
-                for i in np.flatnonzero(~features.any(axis=1) | (sure < 0.5)):
+                for i in np.flatnonzero(~latin):
                     if not any(map(str.isalpha, texts[rows.start + int(i)].as_py() or "")):
                         found[i], sure[i] = UNDETERMINED, 0.0
                 languages.append(found)
