@@ -24,9 +24,15 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents in which no language can be told: those without any letter."""
+    """Leave out documents in which no language can be told: those without any letter.
+
+    Where no document names its language there is nothing to learn from, and all
+    with a letter stay.
+    """
     model = language_id.train(docs)
     numbered = docs.withColumn("row_id", F.monotonically_increasing_id())
+    if not model.families:
+        return numbered.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(numbered, model)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(numbered.columns)
 

@@ -12,11 +12,11 @@ def line(seed, n):
     return " ".join(f"{pick.choice('bdgklmnprst')}{pick.choice('aeiou')}{pick.randrange(10**6)}" for _ in range(n))
 
 
-def kept_texts(spark, tmp_path, rows, lang="en"):
+def kept_texts(spark, tmp_path, rows):
     """The texts that reach the last stage, in order."""
     item = line("item", 30)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    docs = spark.createDataFrame([(i, text, lang, "web", len(text)) for i, text in rows], SCHEMA)
+    docs = spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in rows], SCHEMA)
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
         path = str(tmp_path / f"stage-{number}")
         stage(spark, docs, str(tmp_path)).write.parquet(path)
@@ -31,3 +31,9 @@ def test_one_of_each_group_stays_whatever_the_ids(spark, tmp_path):
     rows += [(None, line("d", 60))] * 2 + [(None, f"{line('e', 50)} {passage}"), (None, f"{line('f', 20)} {line('item', 30)}")]
     expected = [(-1, line("d", 60)), (-1, line("e", 50)), (1, line("a", 60)), (2, line("b", 60)), (2, line("c", 50))]
     assert kept_texts(spark, tmp_path, rows) == sorted((*row, True) for row in expected)
+
+
+def test_documents_without_any_language_label_stay(spark, tmp_path):
+    rows = [(1, line("a", 60)), (2, "привет"), (3, "12 \u2014 34"), (4, None)]
+    docs = spark.createDataFrame([(i, text, None, "web", 0) for i, text in rows], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {1, 2}
