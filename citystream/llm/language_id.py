@@ -98,7 +98,7 @@ def _duel(samples: DataFrame, column: str, one: str, other: str) -> Duel:
 
 
 def train(documents: DataFrame, texts_per_language: int = 300) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most about ``texts_per_language`` texts each.
+    """Learn from ``text`` and ``lang`` of at most about ``texts_per_language`` different texts each.
 
     The sample is the texts whose hashes are smallest, so it does not depend on
     their order. Rows without text or language are left out. With one language
@@ -106,7 +106,7 @@ def train(documents: DataFrame, texts_per_language: int = 300) -> LanguageModel:
     """
     known = documents.where("text is not null and lang is not null").select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     order = F.xxhash64("text")
-    ranked = known.select("lang", order.alias("order")).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
+    ranked = known.select("lang", order.alias("order")).distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
     limits = ranked.where(F.col("rank") <= texts_per_language).groupBy("lang").agg(F.max("order").alias("last")).collect()
     if not limits:
         return LanguageModel({}, {})
