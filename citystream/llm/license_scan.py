@@ -18,15 +18,79 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: License notices and short license texts, by their SPDX identifiers.
+_GNU = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
+_GNU_LICENSES = {
+    "GPL-1.0": ("General Public License", "1"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
+}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_BSD_2 = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+_BSD_3 = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission. "
+)
+_BSD_4 = "All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by "
+
+#: License notices, standard headers and the granting parts of short licenses, by
+#: their SPDX identifiers. Relatives are all listed, as a notice of one that is
+#: missing would be taken for the next.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0.",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+        "License. You may obtain a copy of the License at",
+    ],
+    **{
+        f"CC-{short}-{version}": [
+            f"Licensed under CC {short} {version}.",
+            f"This work is licensed under a Creative Commons {name} {version} {scope} License.",
+        ]
+        for short, name in _CREATIVE_COMMONS.items()
+        for version, scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+    },
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "The person who associated a work with this deed has dedicated the work to the public domain by waiving all of his or her "
+        "rights to the work worldwide under copyright law, including all related and neighboring rights, to the extent allowed by law.",
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of "
+        "Affirmer's Copyright and Related Rights and associated claims and causes of action",
+    ],
+    **{
+        license_id: [
+            f"This work is licensed under the GNU {name}, version {version}.",
+            _GNU.format(name) + f"version {version} of the License.",
+        ]
+        for license_id, (name, version) in _GNU_LICENSES.items()
+    },
+    **{
+        f"{license_id}-or-later": [_GNU.format(name) + f"either version {version} of the License, or (at your option) any later version."]
+        for license_id, (name, version) in _GNU_LICENSES.items()
+    },
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0."],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", _BSD_2],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", _BSD_2 + _BSD_3],
+    "BSD-4-Clause": [_BSD_2 + _BSD_4 + _BSD_3],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -37,6 +101,26 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
     ],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+        "The software is provided as is and the author disclaims all warranties"
+    ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, "
+        "and transmit the Software, and to prepare derivative works of the Software",
+    ],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter "
+        "it and redistribute it freely, subject to the following restrictions"
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means."
+    ],
+    "OFL-1.1": ["This Font Software is licensed under the SIL Open Font License, Version 1.1."],
 }
 #: A word, or a number with its parts, such as 4.0.
 WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
@@ -101,9 +185,9 @@ class Notice:
 
 
 def find_notices(text: list[str], notices: list[Notice], least: float) -> list[tuple[str, float, int, int]]:
-    """``(license, coverage, first word, end)`` of each notice in a text; where several overlap, the best covered one."""
+    """``(license, coverage, first word, end)`` of each notice in a text; where several overlap, the one with most words in place."""
     found, taken = [], []
-    for name, coverage, words, start, end in sorted(_candidates(text, notices, least), key=lambda x: (-x[1], -x[2], x[3], x[0])):
+    for name, coverage, words, start, end in sorted(_candidates(text, notices, least), key=lambda x: (-x[2], -x[1], x[3], x[0])):
         k = bisect_left(taken, (start, end))
         if (k == 0 or taken[k - 1][1] <= start) and (k == len(taken) or taken[k][0] >= end):
             taken.insert(k, (start, end))
@@ -117,8 +201,11 @@ def _candidates(text: list[str], notices: list[Notice], least: float) -> Iterato
     for i, word in enumerate(text):
         if word in wanted:
             places.setdefault(word, []).append(i)
+    present = set(text)
     for notice in notices:
         size = len(notice.words)
+        if sum(word in present for word in notice.words) < least * size - 1e-9:
+            continue
         slack = size // 4 + 1
         starts = sorted({i - at for key, found in notice.keys.items() for at in found for i in places.get(key, ())})
         end = -1
