@@ -1,9 +1,9 @@
-"""Benchmark passages in training texts, found by spaced seeds.
+"""Benchmark passages in training texts, found by short runs of equal words.
 
-A mask of fixed word positions is laid over every place of a text, and the words
-under it are hashed. Positions that a mask leaves out may hold any word, so a
-changed word does not hide a passage. Where a hash equals one of the benchmark,
-the words around it are laid side by side with the whole item and counted.
+Of n words with k edits, some (n - k) / (k + 1) in a row are equal. With a fifth of
+them edited that is a run of four words, or of three in items of 10, 11 or 15 words.
+So all such runs are hashed, and where a hash equals one of the benchmark, the words
+around it are laid side by side with the whole item and counted.
 
 All of it is plain DataFrame work: one pass over the texts, whose only joins are
 with the benchmark's hashes and items.
@@ -14,9 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Word positions that a seed compares. Any single changed word leaves a seed of
-#: a ten-word passage whole.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 6, 7))
+#: Words of the runs that are compared.
+RUNS = (3, 4)
+#: Item lengths for which edits of a fifth may leave no run of four.
+SHORT_RUNS = (10, 11, 15)
+LEAST_ITEM = 8
+LONG_ITEM = 100
 #: Benchmark seeds up to this number (about 100 MB) are copied to every worker;
 #: beyond it, both sides are shuffled.
 MOST_COPIED = 1_000_000
@@ -26,59 +29,87 @@ def _words(text: str) -> Column:
     return F.split(F.ltrim(F.lower(F.translate(F.col(text).cast("string"), "\t\n\x0b\x0c\r", "     "))), " +")
 
 
-def _seed(mask: int, words: Column, at: Column) -> Column:
-    return F.xxhash64(F.lit(mask), *(F.get(words, at + i) for i in MASKS[mask]))
+def _seed(words: Column, at: Column, length: int) -> Column:
+    return F.xxhash64(F.lit(length), *(F.get(words, at + i) for i in range(length)))
+
+
+def _in_order(item: Column, text: Column, shift: Column, slack: Column) -> Column:
+    """How many words of the item stand in the text in the same order, at most ``slack`` places off.
+
+    In long items, words off their place count only next to another equal one, as
+    single common words would add up. The count is the longest rising sequence of places.
+    """
+    same = lambda i, t: F.coalesce(F.get(item, i) == F.get(text, t), F.lit(False))
+    fits = lambda i: lambda t: same(i, t) & ((t == i + shift) | (F.size(item) <= LONG_ITEM) | same(i - 1, t - 1) | same(i + 1, t + 1))
+    places = F.flatten(
+        F.transform(F.sequence(F.lit(0), F.size(item) - 1), lambda i: F.filter(F.sequence(i + shift + slack, i + shift - slack, F.lit(-1)), fits(i)))
+    )
+    # The least last place of a rising sequence of each length so far.
+    put = lambda lasts, t: F.concat(F.filter(lasts, lambda x: x < t), F.array(t), F.slice(F.filter(lasts, lambda x: x >= t), F.lit(2), F.size(item)))
+    return F.size(F.aggregate(places, F.array().cast("array<int>"), put))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.8, enough_words: int = 20) -> DataFrame:
-    """Documents that hold a passage of a benchmark item, with few words changed.
+    """Documents that hold a passage of a benchmark item, with few words changed, inserted or left out.
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored. A document leaks an item if, side by side,
     at least ``least_share`` of the item's words are equal, or ``enough_words`` of
-    them. Case does not count.
+    them. Where these are too few, equal words also count beyond inserted or left out
+    ones, up to a fifth of the item's words and five at most. Case does not count.
+    In items of up to 100 words, edits to a fifth of them hide nothing. Smaller
+    limits than the given ones are refused, as leaks would be missed.
 
     Returns one row per pair: ``doc_id``, ``item_id``, ``equal_words``,
     ``item_words`` and ``position``, the word of the document where the item would
     begin. Null texts leak nothing; neither do items of fewer than eight words,
     which ordinary text may hold by chance. Rows that repeat an id count as one.
     """
-    span = max(map(max, MASKS)) + 1
+    if least_share < 0.8 or enough_words < 20:
+        raise ValueError("least_share must be at least 0.8 and enough_words at least 20")
     items = (
         benchmark.where("text is not null")
         .select("item_id", _words("text").alias("item"))
         .select("item_id", F.filter("item", lambda word: word != "").alias("item"))
-        .where(F.size("item") >= span)
+        .where(F.size("item") >= LEAST_ITEM)
         .distinct()
     )
-    places = items.select("item_id", "item", F.explode(F.sequence(F.lit(0), F.size("item") - span)).alias("item_at"))
-    seeds = places.select(
-        "item_id", "item", "item_at", F.explode(F.array(*(_seed(m, F.col("item"), F.col("item_at")) for m in range(len(MASKS))))).alias("seed")
-    )
+    length = F.when(F.size("item").isin(*SHORT_RUNS), RUNS[0]).otherwise(RUNS[1])
+    places = items.select("item_id", "item", length.alias("length"), F.explode(F.sequence(F.lit(0), F.size("item") - length)).alias("item_at"))
+    seed = F.when(F.col("length") == RUNS[0], _seed(F.col("item"), F.col("item_at"), RUNS[0])).otherwise(_seed(F.col("item"), F.col("item_at"), RUNS[1]))
+    seeds = places.select("item_id", "item", "item_at", seed.alias("seed"))
     if seeds.count() <= MOST_COPIED:
         seeds = F.broadcast(seeds)
 
     words = documents.select(F.col("doc_id"), _words("text").alias("words"))
     every = words.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
     hashed = every.select(
-        "doc_id", "words", "at", F.explode(F.array(*(_seed(m, F.col("words"), F.col("at")) for m in range(len(MASKS))))).alias("seed")
+        "doc_id", "words", "at", F.explode(F.array(*(_seed(F.col("words"), F.col("at"), n) for n in RUNS))).alias("seed")
     )
     begin = F.col("at") - F.col("item_at")
+    slack = F.least(F.floor(F.size("item") / 5), F.lit(5)).cast("int")
+    first = F.greatest(F.lit(0), begin - slack)
     hits = hashed.join(seeds, "seed").select(
         "doc_id",
         "item_id",
         begin.alias("position"),
-        F.slice("item", F.greatest(F.lit(1), 1 - begin), F.size("item")).alias("item_part"),
-        F.slice("words", F.greatest(F.lit(1), 1 + begin), F.size("item")).alias("text_part"),
-        F.size("item").alias("item_words"),
+        "item",
+        F.slice("words", first + 1, F.size("item") + 2 * slack).alias("text_part"),
+        (begin - first).alias("shift"),
+        slack.alias("slack"),
     )
     # A passage has a hit at nearly every word. Grouping them first leaves one comparison
     # for each, and keeps it out of the join, whose rows then never hold the whole text.
-    sides = hits.groupBy("doc_id", "item_id", "position").agg(*(F.first(c).alias(c) for c in ("item_part", "text_part", "item_words")))
-    equal = F.size(F.filter(F.zip_with("item_part", "text_part", lambda a, b: a == b), lambda same: same))
+    sides = hits.groupBy("doc_id", "item_id", "position").agg(*(F.first(c).alias(c) for c in ("item", "text_part", "shift", "slack")))
+    item, text, size = F.col("item"), F.col("text_part"), F.size("item")
+    enough = lambda words: (words >= enough_words) | (words >= least_share * size)
+    beside = F.size(F.filter(F.transform(item, lambda word, i: word == F.get(text, i + F.col("shift"))), lambda same: same))
+    there = F.size(F.filter(item, lambda word: F.array_contains(text, word)))
     return (
-        sides.withColumn("equal_words", equal)
-        .where((F.col("equal_words") >= enough_words) | (F.col("equal_words") >= least_share * F.col("item_words")))
+        sides.withColumn("beside", beside)
+        .withColumn("equal_words", F.when(enough(F.col("beside")) | ~enough(there), F.col("beside")).otherwise(_in_order(item, text, F.col("shift"), F.col("slack"))))
+        .where(enough(F.col("equal_words")))
+        .withColumn("item_words", size)
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("equal_words", "item_words", (-F.col("position")).alias("back"))).alias("best"))
         .select("doc_id", "item_id", "best.equal_words", "best.item_words", (-F.col("best.back")).alias("position"))
