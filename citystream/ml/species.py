@@ -9,6 +9,7 @@ happens only at training time; scoring never drops rows for unknown labels.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -21,6 +22,8 @@ from citystream.sources.files import EXACT_CSV, scan_csv_inferred
 FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 LABEL = "species"
 PREDICTED = "predicted"
+#: Different measurements that one task of a cross-validation fit takes.
+ROWS_PER_TASK = 50_000
 
 
 def complete_rows(df: DataFrame, features: Sequence[str] = FEATURES, label: str | None = LABEL) -> DataFrame:
@@ -61,9 +64,12 @@ def train_classifier(
     label: str = LABEL,
     max_iter: int = 100,
     tol: float = 1e-6,
+    weight: str | None = None,
 ) -> PipelineModel:
     """Fit multinomial logistic regression (with intercept, no regularisation) on all given rows.
 
+    ``weight`` names a column that says how many equal rows one row stands for.
+
     Returns the scoring pipeline: feature packing, the fitted model and the
     conversion of the predicted index back to the label name. A row with a NaN
     feature favours no label and is given the first one.
@@ -80,8 +86,10 @@ def train_classifier(
         tol=tol,
         fitIntercept=True,
     )
+    if weight:
+        lr.setWeightCol(weight)
     # The optimiser passes over the data once per iteration; keep the packed rows in memory.
-    packed = assembler.transform(indexer.transform(training)).select("features", "label_index").persist()
+    packed = assembler.transform(indexer.transform(training)).select("features", "label_index", *filter(None, [weight])).persist()
     try:
         lr_model = lr.fit(packed)
     finally:
@@ -132,3 +140,38 @@ def train_from_csv(spark, csv_path: str, model_path: str) -> tuple[PipelineModel
     model = train_classifier(training)
     save_pipeline(model, model_path)
     return model, training_report(model, training)
+
+
+def cross_validate(samples: DataFrame, folds: int = 5, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
+    """How the classifier does on rows it was not trained on: true against predicted labels.
+
+    Rows are dealt to ``folds`` parts by a hash of their features, so equal
+    measurements never lie on both sides, and each part is scored by a model of the
+    others. Equal rows are counted first and trained on with their number as a
+    weight, which gives the same model from far fewer rows. Returns one row per
+    pair of labels: ``species``, ``predicted``, ``species_rows`` and ``rows``.
+
+    With fewer different measurements than it takes to fill two parts there is
+    nothing to learn from, and ``rows`` stays 0.
+    """
+    # Adding 0.0 turns -0.0 into 0.0, which is equal but has another hash.
+    part = F.pmod(F.xxhash64(*[F.col(c) + F.lit(0.0) for c in features]), F.lit(folds))
+    counted = complete_rows(samples, features, label).groupBy(*features, label).agg(F.count("*").cast("double").alias("n")).withColumn("part", part).persist()
+    try:
+        sizes = counted.groupBy(label, "part").agg(F.sum("n"), F.count("*")).collect()
+        totals = {name: int(sum(n for other, _, n, _ in sizes if other == name)) for name in {row[0] for row in sizes}}
+        parts = sorted({row.part for row in sizes})
+        # Every step of the optimiser is a job of its own; a few different rows need few tasks.
+        tasks = 1 + sum(row[3] for row in sizes) // ROWS_PER_TASK
+
+        def score_part(held_out: int) -> dict[tuple[str, str], int]:
+            model = train_classifier(counted.where(F.col("part") != held_out).coalesce(tasks), features, label, weight="n")
+            scored = model.transform(counted.where(F.col("part") == held_out)).groupBy(label, PREDICTED).agg(F.sum("n"))
+            return {(true, predicted): int(n) for true, predicted, n in scored.collect()}
+
+        with ThreadPoolExecutor(folds) as pool:
+            found = list(pool.map(score_part, parts if len(parts) > 1 else []))
+    finally:
+        counted.unpersist()
+    table = [(true, guess, totals[true], sum(each.get((true, guess), 0) for each in found)) for true in totals for guess in totals]
+    return samples.sparkSession.createDataFrame(table, f"{label} STRING, predicted STRING, species_rows LONG, rows LONG")

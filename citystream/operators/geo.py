@@ -113,3 +113,72 @@ def trips_by_heading(events: DataFrame, sector_degrees: int = 45) -> DataFrame:
     sector = (F.floor(heading / F.lit(sector_degrees)) * F.lit(sector_degrees)).cast("int")
     rides = ends.where(ok).select(sector.alias("sector"), "rideId").distinct()
     return rides.groupBy("sector").agg(F.count(F.lit(1)).alias("rides"))
+
+
+def adaptive_density(events: DataFrame, max_events: int = 100, side: int = 512, grid: Grid = CITY_GRID) -> DataFrame:
+    """Events in squares that fit the density: each with at most ``max_events``, or of one cell.
+
+    The map starts as one square of ``side`` by ``side`` cells (a power of two),
+    and a square with more events is divided into four. All sizes are counted at
+    once from the occupied cells, whose number the grid bounds; a square is part
+    of the map when it is not divided itself but the one around it is.
+    """
+    cells = grid_density(events, grid).select(F.pmod("cell_id", F.lit(grid.columns)).alias("cx"), F.expr(f"cell_id div {grid.columns}").cast("int").alias("cy"), "events")
+    sizes = F.explode(F.array(*[F.lit(1 << i) for i in range(side.bit_length())])).alias("size")
+    corner = lambda c, size: F.col(c) - F.pmod(c, size)
+    squares = cells.select("*", sizes).groupBy(corner("cx", F.col("size")).alias("x"), corner("cy", F.col("size")).alias("y"), "size").agg(F.sum("events").alias("events"))
+    divided = squares.where((F.col("events") > max_events) & (F.col("size") > 1)).select(F.col("x").alias("px"), F.col("y").alias("py"), F.expr("size div 2").cast("int").alias("size"))
+    whole = squares.where((F.col("events") <= max_events) | (F.col("size") == 1)).select("*", corner("x", F.col("size") * 2).alias("px"), corner("y", F.col("size") * 2).alias("py"))
+    outermost = F.col("size") == side
+    leaves = whole.where(outermost).unionByName(whole.where(~outermost).join(divided, ["px", "py", "size"], "left_semi"))
+    return leaves.select(
+        "x", "y", "size",
+        (F.lit(grid.west) + (F.col("x") + F.col("size") / 2) * grid.cell_lon).alias("lon"),
+        (F.lit(grid.north) - (F.col("y") + F.col("size") / 2) * grid.cell_lat).alias("lat"),
+        "events",
+    )
+
+
+def dropoffs_near_pickups(events: DataFrame, radius_km: float = 1.0, minutes: int = 30) -> DataFrame:
+    """For every START, the taxis that had ended a ride close by shortly before, and the nearest of them.
+
+    A join over tiles of space and time: a drop-off lies in one tile, and a pickup
+    looks into its own and those around it that the radius and the time can reach.
+    Tiles are about ``radius_km`` wide at any latitude and ``minutes`` long. Spark
+    splits a tile in which very many events meet (adaptive skew joins). Distances
+    shrink longitude by the cosine of the pickup's latitude. NaN points are near nothing.
+    """
+    high = radius_km / geo.KM_PER_DEGREE * (1 + 1e-9)
+    slot_us = minutes * 60_000_000
+    slot = lambda ts: F.floor(F.unix_micros(ts) / slot_us)
+    # Towards the poles a tile takes in the whole circle of latitude.
+    polar = lambda row: F.abs(row * high) >= 89 - 2 * high
+    wide = lambda row: high / F.cos(F.radians((row + 0.5) * high))
+    column = lambda lon, row: F.when(polar(row), F.lit(0).cast("long")).otherwise(F.floor(lon / wide(row)))
+
+    ends = events.where(~F.col("isStart")).select("taxiId", F.col("endTime").alias("ended"), F.col("endLon").cast("double").alias("lon"), F.col("endLat").cast("double").alias("lat"))
+    ends = ends.where(~F.isnan("lon") & ~F.isnan("lat")).withColumn("row", F.floor(F.col("lat") / high))
+    ends = ends.select("*", column(F.col("lon"), F.col("row")).alias("column"), slot("ended").alias("slot"))
+
+    pickup = ["rideId", "startTime", "lon0", "lat0"]
+    starts = events.where(F.col("isStart")).select("rideId", "startTime", F.col("startLon").cast("double").alias("lon0"), F.col("startLat").cast("double").alias("lat0"))
+    starts = starts.groupBy(*pickup).agg(F.count("*").alias("copies"))
+    reach = high / F.abs(F.cos(F.radians("lat0")))
+    near_rows = starts.where(~F.isnan("lon0") & ~F.isnan("lat0")).select("*", F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda i: F.floor(F.col("lat0") / high) + i)).alias("row"))
+    first, last = column(F.col("lon0") - reach, F.col("row")), column(F.col("lon0") + reach, F.col("row"))
+    tiles = near_rows.select("*", F.explode(F.sequence(first, last)).alias("column"))
+    tiles = tiles.select("*", F.explode(F.array(slot("startTime") - 1, slot("startTime"))).alias("slot"))
+
+    north, east = F.col("lat") - F.col("lat0"), (F.col("lon") - F.col("lon0")) * F.cos(F.radians("lat0"))
+    distance = F.lit(geo.KM_PER_DEGREE) * F.sqrt(north * north + east * east)
+    met = tiles.join(ends, ["row", "column", "slot"]).where((F.col("ended") <= F.col("startTime")) & (F.unix_micros("ended") > F.unix_micros("startTime") - slot_us))
+    met = met.select(*pickup, "taxiId", distance.alias("distance")).where(F.col("distance") <= radius_km)
+    taxis = met.groupBy(*pickup, "taxiId").agg(F.min("distance").alias("distance"), F.lit(0).cast("long").alias("copies"))
+    alone = starts.select(*pickup, F.lit(None).cast("long").alias("taxiId"), F.lit(None).cast("double").alias("distance"), "copies")
+    found = taxis.unionByName(alone).groupBy(*pickup).agg(
+        F.count("taxiId").alias("taxis"), F.min(F.when(F.col("taxiId").isNotNull(), F.struct("distance", "taxiId"))).alias("nearest"), F.sum("copies").alias("copies")
+    )
+    return found.select(
+        "rideId", "startTime", "taxis", F.col("nearest.taxiId").alias("nearest_taxi"), F.col("nearest.distance").alias("distance_km"),
+        F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"),
+    ).drop("copy")

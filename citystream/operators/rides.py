@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citystream.functions.numeric import to_cents
 from citystream.operators.geo import event_time
-from citystream.operators.relational import order_limits, previous_in_order, with_global_position
+from citystream.operators.relational import latest_at_or_before, order_limits, previous_in_order, with_global_position
 
 
 def order_lifecycle_events(events: DataFrame) -> DataFrame:
@@ -164,3 +164,51 @@ def ride_ledger(events: DataFrame, fares: DataFrame) -> DataFrame:
         F.coalesce("fares", F.lit(0).cast("long")).alias("fares"),
         F.col("total_fare").cast("decimal(18,2)").alias("total_fare"),
     )
+
+
+def fares_by_latest_start(fares: DataFrame, events: DataFrame) -> DataFrame:
+    """Every fare with the ride that its taxi had started last, however long ago (the smallest id if several)."""
+    starts = events.where(F.col("isStart")).select("taxiId", F.col("rideId").alias("started_ride"), F.col("startTime").alias("started_at"))
+    paid = fares.select("rideId", "taxiId", F.col("startTime").alias("fare_time"), "totalFare")
+    limits = order_limits(paid, "fare_time")
+    return latest_at_or_before(paid, starts, "taxiId", "fare_time", "started_at", ["started_ride", "started_at"], limits)
+
+
+def rides_in_progress(events: DataFrame) -> DataFrame:
+    """Per hour: rides under way, the most at the same moment, and their time in seconds.
+
+    A ride counts from its earliest START up to its earliest END. Starts add one
+    and ends take one away; each minute sums up its own changes, so a busy hour
+    spreads over sixty groups, and only one row per minute and hour is carried on.
+    """
+    hour_us, minute_us = 3_600_000_000, 60_000_000
+    times = events.groupBy("rideId").agg(
+        F.unix_micros(F.min(F.when(F.col("isStart"), F.col("startTime")))).alias("start"),
+        F.unix_micros(F.min(F.when(~F.col("isStart"), F.col("endTime")))).alias("end"),
+    ).where("end > start")
+    # A ride that ends with the hour is not under way in the next one.
+    change = lambda at, within, by: F.struct(F.col(at).alias("at"), F.floor((F.col(at) - within) / minute_us).alias("minute"), F.lit(by).alias("by"))
+    changes = times.select(F.inline(F.array(change("start", 0, 1), change("end", 1, -1))))
+    hour = F.floor(F.col("minute") / 60)
+    changes = changes.groupBy("minute", "at", "by").agg(F.sum("by").alias("n")).withColumn("hour", hour)
+    inside = Window.partitionBy("minute").orderBy("at", "by").rowsBetween(Window.unboundedPreceding, 0)
+    left = ((F.col("hour") + 1) * hour_us - F.col("at")) * F.col("n")
+    minutes = changes.withColumn("level", F.sum("n").over(inside)).groupBy("hour", "minute").agg(
+        F.sum("n").alias("net"), F.max("level").alias("top"), F.sum(F.when(F.col("n") > 0, F.col("n")).otherwise(0)).alias("starts"), F.sum(left).alias("time")
+    )
+    earlier = Window.partitionBy("hour").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("net").over(earlier), F.lit(0))
+    hours = minutes.withColumn("top", F.col("top") + before).groupBy("hour").agg(
+        F.sum("net").alias("net"), F.max("top").alias("top"), F.sum("starts").alias("starts"), F.sum("time").alias("time")
+    )
+    # One row per hour with a change: as many as the time span has hours, so one task orders them.
+    in_order = Window.orderBy("hour")
+    carried = F.sum("net").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    hours = hours.select("*", carried.alias("after"), F.lead("hour").over(in_order).alias("next")).withColumn("before", F.col("after") - F.col("net"))
+    busy = hours.select(
+        "hour", (F.col("before") + F.col("starts")).alias("rides"), F.greatest("before", F.col("before") + F.col("top")).alias("peak"), (F.col("before") * hour_us + F.col("time")).alias("time")
+    )
+    quiet = hours.where("after > 0 and next > hour + 1").select(
+        F.explode(F.sequence(F.col("hour") + 1, F.col("next") - 1)).alias("hour"), F.col("after").alias("rides"), F.col("after").alias("peak"), (F.col("after") * hour_us).alias("time")
+    )
+    return busy.unionByName(quiet).select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "rides", "peak", (F.col("time") / 1e6).alias("ride_seconds"))

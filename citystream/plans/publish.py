@@ -12,10 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystream.operators.marts import spend_by_account
+from citystream.operators.marts import spend_by_account, spend_by_account_hour
 from citystream.plans.tables import read_table
 from citystream.session import run_folder
 from citystream.sources.logs import LogSink, publish_json_records, publish_keyed_records
+from citystream.sources.merged import MergedTable
 
 # Report time of the registered spend dashboard: the end of the data's month.
 SPEND_REPORT_TIME = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
@@ -67,3 +68,24 @@ SELECT timezone('UTC', TIMESTAMP '2025-04-01 00:00:00') AS time, accountId::VARC
        sum(amount)::BIGINT AS value
 FROM spend_transactions GROUP BY accountId
 """
+
+
+def hourly_spend_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table behind the spend dashboard: amounts by account and hour, stored by day."""
+    schema = "account_id LONG, log_ts TIMESTAMP, amount LONG, log_day DATE"
+    return MergedTable(spark, path, schema, keys=["account_id", "log_ts"], partition="log_day")
+
+
+def refresh_spend_report(table: MergedTable, delivery: DataFrame) -> None:
+    """Bring the hourly spend table up to date with a delivery of transactions.
+
+    The delivery's totals take the place of those of the same account and hour, so
+    a delivery that arrives twice counts once.
+    """
+    table.merge(spend_by_account_hour(delivery))
+
+
+SPEND_BY_HOUR_SQL = """
+SELECT accountId AS account_id, timezone('UTC', date_trunc('hour', txTime)) AS log_ts, sum(amount)::BIGINT AS amount
+FROM spend_transactions WHERE amount IS NOT NULL GROUP BY ALL
+"""

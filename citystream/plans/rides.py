@@ -294,3 +294,76 @@ SELECT r.rideId, s.taxiId, s.driverId, s.startTime AS start_time, e.end_time,
        coalesce(f.fares, 0)::BIGINT AS fares, f.total_fare
 FROM r LEFT JOIN s USING (rideId) LEFT JOIN e USING (rideId) LEFT JOIN f USING (rideId)
 """
+
+
+def fare_latest_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fare with the ride that its taxi had started last."""
+    return rides.fares_by_latest_start(ride_fares(spark, data_dir), ride_events(spark, data_dir))
+
+
+FARE_LATEST_START_SQL = """
+WITH s AS (SELECT taxiId, startTime, min(rideId) AS ride FROM ride_events WHERE isStart GROUP BY ALL)
+SELECT f.rideId, f.taxiId, f.startTime AS fare_time, f.totalFare, s.ride AS started_ride, s.startTime AS started_at
+FROM ride_fares f ASOF LEFT JOIN s ON f.taxiId = s.taxiId AND f.startTime >= s.startTime
+"""
+
+
+def rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides under way per hour, the most at the same moment, and their total time."""
+    return rides.rides_in_progress(ride_events(spark, data_dir))
+
+
+RIDES_IN_PROGRESS_SQL = """
+WITH r AS (
+  SELECT rideId, min(startTime) FILTER (WHERE isStart) AS a, min(endTime) FILTER (WHERE NOT isStart) AS b
+  FROM ride_events GROUP BY rideId HAVING b > a
+), h AS (
+  SELECT rideId, a, b, unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour FROM r
+), moments AS (
+  SELECT hour, greatest(a, hour) AS moment, 1 AS change FROM h
+  UNION ALL SELECT hour, b, -1 FROM h WHERE b < hour + INTERVAL 1 HOUR
+), levels AS (
+  SELECT hour, sum(change) OVER (PARTITION BY hour ORDER BY moment, change ROWS UNBOUNDED PRECEDING) AS level FROM moments
+), peaks AS (SELECT hour, max(level)::BIGINT AS peak FROM levels GROUP BY hour)
+SELECT hour AS hour_start, count(*)::BIGINT AS rides, any_value(peak) AS peak,
+       sum(epoch_us(least(b, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(a, hour))) / 1e6 AS ride_seconds
+FROM h JOIN peaks USING (hour) GROUP BY hour
+"""
+
+
+def adaptive_density_map(spark: SparkSession, data_dir: str, max_events: int = 100) -> DataFrame:
+    """Heat map of ride events in squares that are small where many events lie and large where few do."""
+    return geo.adaptive_density(ride_events(spark, data_dir), max_events)
+
+
+ADAPTIVE_DENSITY_MAP_SQL = f"""
+WITH RECURSIVE cells AS (SELECT (cell_id % 250)::INTEGER AS cx, (cell_id // 250)::INTEGER AS cy, events FROM ({RIDE_POINT_GRID_DENSITY_SQL})),
+squares AS (
+  SELECT 0 AS x, 0 AS y, 512 AS size, (SELECT sum(events) FROM cells)::BIGINT AS events
+  UNION ALL
+  SELECT q.x, q.y, q.size, (SELECT sum(events) FROM cells WHERE cx BETWEEN q.x AND q.x + q.size - 1 AND cy BETWEEN q.y AND q.y + q.size - 1)::BIGINT
+  FROM (SELECT s.x + dx * (s.size // 2) AS x, s.y + dy * (s.size // 2) AS y, s.size // 2 AS size
+        FROM squares s, (VALUES (0), (1)) a(dx), (VALUES (0), (1)) b(dy) WHERE s.events > 100 AND s.size > 1) q
+)
+SELECT x, y, size, -74.05 + (x + size / 2) * 0.0014 AS lon, 41.0 - (y + size / 2) * 0.00125 AS lat, events
+FROM squares WHERE events > 0 AND (events <= 100 OR size = 1)
+"""
+
+
+def dropoffs_near_pickups(spark: SparkSession, data_dir: str, radius_km: float = 1.0, minutes: int = 30) -> DataFrame:
+    """For every pickup, the taxis that had dropped off passengers close by shortly before."""
+    return geo.dropoffs_near_pickups(ride_events(spark, data_dir), radius_km, minutes)
+
+
+DROPOFFS_NEAR_PICKUPS_SQL = """
+WITH p AS (
+  SELECT row_number() OVER () AS id, rideId, startTime, startLon::DOUBLE AS lon0, startLat::DOUBLE AS lat0 FROM ride_events WHERE isStart
+), d AS (SELECT taxiId, endTime, endLon::DOUBLE AS lon, endLat::DOUBLE AS lat FROM ride_events WHERE NOT isStart),
+near AS (
+  SELECT id, taxiId, 110.25 * sqrt((lat - lat0) * (lat - lat0) + ((lon - lon0) * cos(radians(lat0))) * ((lon - lon0) * cos(radians(lat0)))) AS km
+  FROM p JOIN d ON endTime > startTime - INTERVAL 30 MINUTE AND endTime <= startTime
+)
+SELECT any_value(rideId) AS rideId, any_value(startTime) AS startTime, count(DISTINCT taxiId)::BIGINT AS taxis,
+       first(taxiId ORDER BY km, taxiId) AS nearest_taxi, min(km) AS distance_km
+FROM p LEFT JOIN (SELECT * FROM near WHERE km::VARCHAR <> 'nan' AND km <= 1.0) n USING (id) GROUP BY id
+"""

@@ -62,6 +62,11 @@ def species_batch_scoring(spark: SparkSession, data_dir: str, model_path: str |
     return ml.score(model, rows, [*ml.FEATURES, ml.LABEL])
 
 
+def species_cross_validation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """True against predicted species of measurements that the scoring model was not trained on."""
+    return ml.cross_validate(samples(spark, data_dir), k)
+
+
 def species_stream_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Predictions for the measurement stream, published as comma-separated lines."""
     model = ml.load_pipeline(model_path or trained_model_path(spark, data_dir))
