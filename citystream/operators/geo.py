@@ -8,7 +8,7 @@ so partial aggregation leaves tiny shuffles whatever the event volume.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citystream.functions import geo
@@ -54,11 +54,10 @@ def grid_heatmap(cell_counts: DataFrame, grid: Grid = CITY_GRID, count: str = "e
 def route_cell_traffic(events: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """Distinct rides whose straight start-cell to end-cell path crosses each cell.
 
-    END rows carry both points. Rides are first reduced to distinct
-    (ride, start cell, end cell) rows, then grouped by the endpoint pair, so
-    each distinct path is expanded into its cells once, however many rides
-    share it; the per-pair ride counts are then summed per cell. Rides that
-    appear with more than one path are expanded individually and counted
+    END rows carry both points. The distinct paths (start cell, end cell) of a
+    ride come together first; rides with one path are then grouped by it, so each
+    path is expanded into its cells once, however many rides share it. Rides
+    that appear with more than one path are expanded individually and counted
     once per cell.
     """
     ends = events.where(~F.col("isStart"))
@@ -69,21 +68,13 @@ def route_cell_traffic(events: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
         F.when(geo.in_box("endLon", "endLat", grid), geo.cell_x("endLon", grid)).alias("x1"),
         F.when(geo.in_box("endLon", "endLat", grid), geo.cell_y("endLat", grid)).alias("y1"),
     ).where(F.col("x0").isNotNull() & F.col("x1").isNotNull())
-    paths = pts.dropDuplicates(["rideId", "x0", "y0", "x1", "y1"])
-    # Both branches below read this one partitioning by ride (the exchange is reused).
-    tagged = paths.withColumn("n_paths", F.count(F.lit(1)).over(Window.partitionBy("rideId")))
-    expand = geo.route_cells(F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"), grid.columns)
-    by_pair = tagged.where(F.col("n_paths") == 1).groupBy("x0", "y0", "x1", "y1").agg(
-        F.count(F.lit(1)).alias("rides")
-    )
-    pair_cells = by_pair.select(F.explode(expand).alias("cell_id"), "rides")
-    multi_cells = (
-        tagged.where(F.col("n_paths") > 1)
-        .select("rideId", F.explode(expand).alias("cell_id"))
-        .distinct()
-        .groupBy("cell_id")
-        .agg(F.count(F.lit(1)).alias("rides"))
-    )
+    # The one shuffle by ride, which both branches below read.
+    rides = pts.groupBy("rideId").agg(F.collect_set(F.struct("x0", "y0", "x1", "y1")).alias("paths"))
+    expand = lambda p: geo.route_cells(p["x0"], p["y0"], p["x1"], p["y1"], grid.columns)
+    by_pair = rides.where(F.size("paths") == 1).groupBy(F.col("paths")[0].alias("path")).agg(F.count("*").alias("rides"))
+    pair_cells = by_pair.select(F.explode(expand(F.col("path"))).alias("cell_id"), "rides")
+    several = F.array_distinct(F.flatten(F.transform("paths", expand)))
+    multi_cells = rides.where(F.size("paths") > 1).select(F.explode(several).alias("cell_id")).groupBy("cell_id").agg(F.count("*").alias("rides"))
     return (
         pair_cells.unionByName(multi_cells)
         .groupBy("cell_id")

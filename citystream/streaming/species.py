@@ -20,9 +20,24 @@ from citystream.streaming.runner import StreamRun, run_available
 PREDICTION_COLUMNS = ("partition", "offset", *FEATURES, "species", "message")
 
 
+def shortest_text(col):
+    """The shortest text that is read back as the same double.
+
+    Older Java versions write some doubles with more digits than that takes (2e23
+    as 1.9999999999999998E23). Long texts are therefore tried with fewer digits.
+    """
+    text = col.cast("string")
+    digits = F.length(F.regexp_replace(F.regexp_replace(text, "E.*", ""), r"[^0-9]|^-?0[.]0*", ""))
+    tries = [F.regexp_replace(F.format_string(f"%.{n}e", col), "^(-?[0-9])e", "$1.0e") for n in range(17)]
+    tries.insert(16, F.when(digits == 17, F.regexp_replace(text, "[0-9](E-?[0-9]+)?$", "$1")))
+    fewer = F.coalesce(*[F.when(t.try_cast("double") == col, t) for t in tries])
+    plain = F.regexp_replace(F.regexp_replace(F.regexp_replace(fewer, "e[+]?0*", "E"), "E-0*", "E-"), "E-?$", "E0")
+    return F.when((digits >= 16) | (F.abs(col) < 1e-300), F.coalesce(F.regexp_replace(plain, "([.][0-9]+?)0+E", "$1E"), text)).otherwise(text)
+
+
 def plain_decimal(col):
     """A double as its shortest decimal text with at least one digit after the point, never in E notation."""
-    text = col.cast("string")
+    text = shortest_text(col)
     part = lambda i: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i)
     digits = F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
     exponent = F.coalesce(part(4).try_cast("int"), F.lit(0))

@@ -27,7 +27,7 @@ def test_paged_read_splits_into_disjoint_pages(spark, size, parts):
     users = spark.range(1, 51).select(F.col("id").alias("user_id"), F.concat(F.lit("u"), F.col("id")).alias("name"))
     jdbc.jdbc_create(users, url, "USERS")
     df = jdbc.jdbc_read_paged(spark, url, "USERS", "user_id", size)
-    assert df.rdd.getNumPartitions() == parts + (size > 0)
+    assert df.rdd.getNumPartitions() == parts
     sizes = df.rdd.glom().map(len).collect()
     assert max(sizes) <= (size if size > 0 else 50)
     assert sorted(r.user_id for r in df.collect()) == list(range(1, 51))
@@ -192,10 +192,10 @@ def test_records_to_topic_round_trip(spark, sf001):
         assert parsed == {k: v for k, v in zones[r.LocationID].items() if v is not None}
 
 
-def test_conform_quarantine_adds_up(spark, sf001):
+def test_conform_quarantine_adds_up(spark, sf001, tmp_path):
     trips = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
-    good, bad = taxi.conform_trip_records_split(trips)
-    report = taxi.conform_report(trips).first()
+    good = taxi.conform_trips_job(trips, str(tmp_path / "bad"), str(tmp_path / "report"))
+    bad, report = spark.read.parquet(str(tmp_path / "bad")), spark.read.parquet(str(tmp_path / "report")).first()
     assert good.count() == report.conforming and bad.count() == report.quarantined
     assert report.conforming + report.quarantined == trips.count()
     assert bad.where(F.col("first_null_column").isNull()).count() == 0

@@ -42,7 +42,8 @@ def test_a_click_page_must_be_a_string(spark):
 
 @pytest.mark.parametrize(
     "number, text",
-    [(1e-20, "0.00000000000000000001"), (3.5e20, "350000000000000000000.0"), (-1.25e-7, "-0.000000125"), (123456789.125, "123456789.125"), (0.0, "0.0")],
+    [(1e-20, "0.00000000000000000001"), (3.5e20, "350000000000000000000.0"), (-1.25e-7, "-0.000000125"), (123456789.125, "123456789.125"), (0.0, "0.0"),
+     (1.25e22, "12500000000000000000000.0"), (2e23, "2" + "0" * 23 + ".0"), (8.033456513665129e18, "8033456513665129000.0"), (0.1 + 0.2, "0.30000000000000004")],
 )
 def test_numbers_are_written_in_full(spark, number, text):
     assert spark.range(1).select(plain_decimal(F.lit(number))).first()[0] == text
