@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citystream.llm import (
     benchmark_leaks,
+    centroids,
     language_id,
     language_model,
     license_scan,
@@ -14,6 +15,8 @@ from citystream.llm import (
     near_duplicates,
     packing,
     repeated_passages,
+    simhash,
+    spelling,
     token_files,
     web_archive,
 )
@@ -25,6 +28,12 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
+def _steps(embeddings: DataFrame) -> DataFrame:
+    """Finite embeddings without nulls, in steps of 1/256."""
+    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    return embeddings.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in all documents, to settle which may be used for training."""
     return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
@@ -32,12 +41,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five closest other embeddings of every fiftieth one, in steps of 1/256."""
-    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
-    vectors = (
-        read_table(spark, data_dir, "embeddings")
-        .where(finite)
-        .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
-    )
+    vectors = _steps(read_table(spark, data_dir, "embeddings"))
     return metric_tree.nearest_by_product(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
@@ -98,3 +102,20 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints of three-word shingles differ in two bits at most."""
+    return simhash.simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in 40 clusters, which start at vectors picked by the checksum of their ids."""
+    vectors = _steps(read_table(spark, data_dir, "embeddings")).where(F.size("vector") == 64)
+    picked = vectors.select("vector", F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256).alias("draw")).orderBy("draw", "vector").limit(40)
+    return centroids.cluster_vectors(vectors, picked.select(F.col("draw").alias("number"), "vector"))
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent words of all documents with the form that each is a variant of; one word in 199 loses a letter first."""
+    return spelling.spelling_variants(spelling.count_words(read_table(spark, data_dir, "documents"), slip=199))
