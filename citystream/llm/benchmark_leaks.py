@@ -1,9 +1,12 @@
-"""Benchmark passages in training texts, found by short runs of equal words.
+"""Benchmark passages in training texts, found by spaced seeds.
 
-Of n words with k edits, some (n - k) / (k + 1) in a row are equal. With a fifth of
-them edited that is a run of four words, or of three in items of 10, 11 or 15 words.
-So all such runs are hashed, and where a hash equals one of the benchmark, the words
-around it are laid side by side with the whole item and counted.
+A mask of fixed word positions is laid over every place of a text, and the words
+under it are hashed. The positions that a mask leaves out may hold any word. The
+same is done to the benchmark, where each mask is also laid as it would look with
+one word left out or put in between. However a fifth of an item's words are
+changed, left out or parted by new ones, at least one seed stays whole (tried for
+all such edits of items up to 20 words). Where a hash equals one of the benchmark,
+the words around it are laid side by side with the whole item and counted.
 
 All of it is plain DataFrame work: one pass over the texts, whose only joins are
 with the benchmark's hashes and items.
@@ -14,11 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words of the runs that are compared.
-RUNS = (3, 4)
-#: Item lengths for which edits of a fifth may leave no run of four.
-SHORT_RUNS = (10, 11, 15)
-LEAST_ITEM = 8
+#: Word positions that a seed compares: the first mask in items of fewer than
+#: ``LONGER`` words, the second in the others.
+MASKS = ((0, 1, 3), (0, 1, 2, 4))
+LONGER = 16
 LONG_ITEM = 100
 #: Benchmark seeds up to this number (about 100 MB) are copied to every worker;
 #: beyond it, both sides are shuffled.
@@ -29,8 +31,14 @@ def _words(text: str) -> Column:
     return F.split(F.ltrim(F.lower(F.translate(F.col(text).cast("string"), "\t\n\x0b\x0c\r", "     "))), " +")
 
 
-def _seed(words: Column, at: Column, length: int) -> Column:
-    return F.xxhash64(F.lit(length), *(F.get(words, at + i) for i in range(length)))
+def shifted(mask: tuple[int, ...]) -> list[tuple[int, ...]]:
+    """A mask as it is, and with the rest moved by one place behind each of its gaps."""
+    moved = {(*mask[:i], *(at + by for at in mask[i:])) for i in range(1, len(mask)) for by in (-1, 1) if mask[i] + by > mask[i - 1]}
+    return [mask, *sorted(moved)]
+
+
+def _seed(words: Column, at: Column, places: tuple[int, ...]) -> Column:
+    return F.xxhash64(F.lit(len(places)), *(F.get(words, at + i) for i in places))
 
 
 def _in_order(item: Column, text: Column, shift: Column, slack: Column) -> Column:
@@ -62,8 +70,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
 
     Returns one row per pair: ``doc_id``, ``item_id``, ``equal_words``,
     ``item_words`` and ``position``, the word of the document where the item would
-    begin. Null texts leak nothing; neither do items of fewer than eight words,
-    which ordinary text may hold by chance. Rows that repeat an id count as one.
+    begin. Null texts leak nothing; neither do items of fewer than four words,
+    over which no mask fits. Items of four or five words are found word for word.
+    Of several texts under one id each is searched.
     """
     if least_share < 0.8 or enough_words < 20:
         raise ValueError("least_share must be at least 0.8 and enough_words at least 20")
@@ -71,36 +80,44 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
         benchmark.where("text is not null")
         .select("item_id", _words("text").alias("item"))
         .select("item_id", F.filter("item", lambda word: word != "").alias("item"))
-        .where(F.size("item") >= LEAST_ITEM)
+        .where(F.size("item") > MASKS[0][-1])
         .distinct()
     )
-    length = F.when(F.size("item").isin(*SHORT_RUNS), RUNS[0]).otherwise(RUNS[1])
-    places = items.select("item_id", "item", length.alias("length"), F.explode(F.sequence(F.lit(0), F.size("item") - length)).alias("item_at"))
-    seed = F.when(F.col("length") == RUNS[0], _seed(F.col("item"), F.col("item_at"), RUNS[0])).otherwise(_seed(F.col("item"), F.col("item_at"), RUNS[1]))
-    seeds = places.select("item_id", "item", "item_at", seed.alias("seed"))
-    if seeds.count() <= MOST_COPIED:
-        seeds = F.broadcast(seeds)
+    places = items.select("item_id", "item", F.explode(F.sequence(F.lit(0), F.size("item") - 1)).alias("item_at"))
 
-    words = documents.select(F.col("doc_id"), _words("text").alias("words"))
-    every = words.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
-    hashed = every.select(
-        "doc_id", "words", "at", F.explode(F.array(*(_seed(F.col("words"), F.col("at"), n) for n in RUNS))).alias("seed")
-    )
+    def seeds_of(mask: tuple[int, ...]) -> Column:
+        laid = lambda put: F.when(F.col("item_at") + put[-1] < F.size("item"), _seed(F.col("item"), F.col("item_at"), put))
+        return F.array_compact(F.array(*map(laid, shifted(mask))))
+
+    both = F.when(F.size("item") < LONGER, seeds_of(MASKS[0])).otherwise(seeds_of(MASKS[1]))
+    seeds = places.select("item_id", "item", "item_at", F.explode(F.array_distinct(both)).alias("seed"))
+
+    # Texts are told apart by their hash, as ids may repeat.
+    words = documents.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_id"), _words("text").alias("words"))
+    every = words.select("doc_id", "text_id", "words", F.posexplode_outer("words").alias("at", "word"))
+    laid = F.explode(F.array(*(_seed(F.col("words"), F.col("at"), mask) for mask in MASKS))).alias("seed")
     begin = F.col("at") - F.col("item_at")
+    if seeds.count() <= MOST_COPIED:
+        met = every.select("doc_id", "text_id", "words", "at", laid).join(F.broadcast(seeds), "seed").withColumn("position", begin)
+    else:
+        # Only ids and positions are shuffled; the words around the hits are fetched afterwards.
+        hits = every.select("text_id", "at", laid).join(seeds.drop("item"), "seed").select("text_id", "item_id", begin.alias("position")).distinct()
+        met = hits.join(items, "item_id").join(words, "text_id")
     slack = F.least(F.floor(F.size("item") / 5), F.lit(5)).cast("int")
-    first = F.greatest(F.lit(0), begin - slack)
-    hits = hashed.join(seeds, "seed").select(
+    first = F.greatest(F.lit(0), F.col("position") - slack)
+    hits = met.select(
         "doc_id",
+        "text_id",
         "item_id",
-        begin.alias("position"),
+        "position",
         "item",
         F.slice("words", first + 1, F.size("item") + 2 * slack).alias("text_part"),
-        (begin - first).alias("shift"),
+        (F.col("position") - first).alias("shift"),
         slack.alias("slack"),
     )
     # A passage has a hit at nearly every word. Grouping them first leaves one comparison
     # for each, and keeps it out of the join, whose rows then never hold the whole text.
-    sides = hits.groupBy("doc_id", "item_id", "position").agg(*(F.first(c).alias(c) for c in ("item", "text_part", "shift", "slack")))
+    sides = hits.groupBy("doc_id", "text_id", "item_id", "position").agg(*(F.first(c).alias(c) for c in ("item", "text_part", "shift", "slack")))
     item, text, size = F.col("item"), F.col("text_part"), F.size("item")
     enough = lambda words: (words >= enough_words) | (words >= least_share * size)
     beside = F.size(F.filter(F.transform(item, lambda word, i: word == F.get(text, i + F.col("shift"))), lambda same: same))

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citystream.llm.tokens import encoder, read_tokenizer
+from citystream.llm.tokens import Encoder, read_tokenizer
 
 #: Pieces that are packed together.
 GROUP_PIECES = 1024
@@ -83,7 +83,7 @@ def pack_documents(documents: DataFrame, end_id: int, sequence_tokens: int = 204
     most = max(1, sequence_tokens // PIECES_PER_SEQUENCE)
 
     def pack(batches):
-        encode, task = encoder(definition), TaskContext.get().partitionId()
+        encode, task = Encoder(definition), TaskContext.get().partitionId()
         end = np.array([end_id], dtype=np.uint32)
         counter = task << 33
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,8 +23,8 @@ from citystream.llm.words import hash_runs, text_groups
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Texts are encoded in groups of about this many bytes (one text at least).
 GROUP_BYTES = 1 << 22
-#: Distinct pieces that a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Distinct pieces that a task remembers before it starts anew.
+REMEMBERED = 200_000
 
 _SPACE, _BREAK = 0x20, 0x0A
 _VISIBLE = np.ones(256, dtype=bool)
@@ -52,7 +51,6 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.vocabulary = self.tokenizer.get_vocab_size()
         self._forget()
@@ -126,9 +124,3 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cut[1:-2] |= single
         cut[2:-1] |= single & (middle == _BREAK)
     return np.flatnonzero(cut[:-1])
-
-
-@lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
-    """The worker's encoder; it stays for the tasks that follow."""
-    return Encoder(definition)

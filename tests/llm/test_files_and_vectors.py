@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from citystream.llm import metric_tree, packing, token_files, web_archive
-from citystream.llm.tokens import TOKENIZER_FILE, encoder, read_tokenizer
+from citystream.llm.tokens import TOKENIZER_FILE, Encoder, read_tokenizer
 
 PIECES = ["a", "B", "é", "ß", " ", "  ", "\n", "\t", " ", "1", "23", "'s", "!?", "　", "日", "\u0085", "😀", "word", "the", "\r\n", "<|endoftext|>", "\x00"]
 
@@ -27,12 +27,11 @@ def texts():
 @pytest.fixture(scope="module")
 def ids(texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def test_word_by_word_encoding_equals_that_of_whole_texts(texts, ids):
-    assert [x.tolist() for x in encoder(read_tokenizer()).encode(pa.array(texts))] == ids
+    assert [x.tolist() for x in Encoder(read_tokenizer()).encode(pa.array(texts))] == ids
 
 
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
