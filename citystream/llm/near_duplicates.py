@@ -14,6 +14,9 @@ How large groups stay cheap:
 * A list is first compared with one leader. Only members that this leaves
   apart are then compared with the rest of the list, so a list of n similar
   documents takes about n comparisons.
+* Where many members are nearly similar enough, that last comparison takes in
+  all of them. Lists that share most members become one group, which is dealt to
+  tasks in blocks; a task holds two blocks, and only links leave it.
 """
 
 from __future__ import annotations
@@ -36,6 +39,12 @@ SKETCH = 64
 #: sample strays by more than this many standard deviations (under 1 in 10^6 for
 #: a pair just at the threshold, and far less above it).
 DEVIATIONS = 5
+#: Members of a block, and shingles of each that are compared there. Longer sets
+#: are judged by as many of them and then compared in full.
+BLOCK = 512
+BLOCK_SHINGLES = 4096
+#: Different shingles that a block looks at in one step.
+STEP = 4096
 #: Flipping this bit makes the signed order of stored values that of the hashes.
 TOP_BIT = np.uint64(1 << 63)
 
@@ -125,11 +134,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity_per
         placed.join(of_leader, "leader", "left").withColumn("apart", F.col("part") != F.coalesce("leader_component", "leader")),
         "near-duplicates",
     )
-    apart, rest = placed.where("apart").alias("x"), placed.alias("y")
-    left = apart.join(
-        rest,
-        F.expr("x.value = y.value and x.part != y.part and (not y.apart or x.node < y.node) and 5 * least(x.n, y.n) >= 4 * greatest(x.n, y.n)"),
-    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    left = _apart_links(placed, texts, shingle_words, similarity_percent)
     more = settle(_verified(left, classes, texts, shingle_words, similarity_percent), "near-duplicates")
     groups = parts if more.isEmpty() else connected_components(found.union(more))
 
@@ -189,3 +194,84 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle_wo
         .select("a", "b")
         .distinct()
     )
+
+
+def _apart_links(placed: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between the members of a list that its leader left apart and the rest of the list.
+
+    Of several links from one member into the same connected part, one is given.
+    """
+    lists = placed.groupBy("value").agg(F.max("apart").alias("open"), F.min(F.struct(F.xxhash64("node"), "node")).alias("home")).where("open")
+    members = placed.join(lists, "value").groupBy(F.col("home.node").alias("home"), "node").agg(
+        F.first("n").alias("n"), F.first("part").alias("part"), F.max("apart").alias("apart")
+    )
+    members = settle(members, "near-duplicates")
+    sizes = members.groupBy("home").agg(F.ceil(F.count_if("apart") / BLOCK).alias("across"), F.ceil(F.count("*") / BLOCK).alias("down"))
+    nodes = members.select(F.col("node").alias("doc_id")).distinct()
+    sets = texts.join(nodes, "doc_id", "left_semi").mapInArrow(_full_sets(shingle_words), "node long, shingles array<long>")
+    # Rows that repeat an id are one document, as in the classes.
+    sets = sets.groupBy("node").agg(F.first(F.slice("shingles", 1, BLOCK_SHINGLES)).alias("shingles"))
+    own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    sized = members.join(sizes, "home")
+    row = ["home", "node", "n", "part"]
+    seekers = sized.where("apart").select(*row, own("across").alias("i"), every("down").alias("j"), F.lit(True).alias("seeks"))
+    others = sized.select(*row, every("across").alias("i"), own("down").alias("j"), F.lit(False).alias("seeks"))
+    dealt = seekers.union(others).join(sets, "node").repartition("home", "i", "j").sortWithinPartitions("home", "i", "j")
+    return dealt.select("home", "i", "j", "node", "n", "part", "seeks", "shingles").mapInArrow(_links_in_blocks(percent), "a long, b long")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each ``(home, i, j)``, which arrive in order."""
+    held, key = [], None
+    for batch in batches:
+        keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
+        starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1)] if batch.num_rows else []
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            if held and key != tuple(keys[:, start]):
+                yield pa.Table.from_batches(held)
+                held = []
+            key = tuple(keys[:, start])
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _common(sets: pa.ChunkedArray, seeks: np.ndarray) -> np.ndarray:
+    """How many shingles each seeking row has in common with each other one."""
+    sets = sets.combine_chunks()
+    owner = np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy()))
+    _, code, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = times[code] > 1
+    owner, code = owner[shared], np.unique(code[shared], return_inverse=True)[1]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    found = np.zeros((seeks.sum(), (~seeks).sum()), dtype=np.float32)
+    for first in range(0, int(code[-1]) + 1 if len(code) else 0, STEP):
+        part = slice(*np.searchsorted(code, [first, first + STEP]))
+        has = np.zeros((len(sets), STEP), dtype=np.float32)
+        has[owner[part], code[part] - first] = 1
+        found += has[seeks] @ has[~seeks].T
+    return found
+
+
+def _links_in_blocks(percent: int):
+    def run(batches):
+        for block in _blocks(batches):
+            node, n, part, seeks = (block.column(name).to_numpy() for name in ("node", "n", "part", "seeks"))
+            if not seeks.any() or seeks.all():
+                continue
+            common = _common(block.column("shingles"), seeks)
+            a, b = n[seeks][:, None], n[~seeks][None, :]
+            whole = np.maximum(a, b) <= BLOCK_SHINGLES
+            # Of longer sets, as many values of their union are a sample.
+            size, union = np.minimum(BLOCK_SHINGLES, a + b - common), (a + b) / 1.8
+            spread = np.sqrt(0.16 * size * np.maximum(union - size, 0) / np.maximum(union - 1, 1))
+            links = np.where(whole, 100 * common >= percent * (a + b - common), common >= np.floor(0.8 * size - DEVIATIONS * spread))
+            links &= part[seeks][:, None] != part[~seeks][None, :]
+            x, y = np.nonzero(links)
+            sure = whole[x, y]
+            _, once = np.unique(np.stack([x, np.where(sure, part[~seeks][y], node[~seeks][y]), sure]), axis=1, return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(node[seeks][x[once]]), pa.array(node[~seeks][y[once]])], names=["a", "b"])
+
+    return run
