@@ -39,10 +39,13 @@ SKETCH = 64
 #: sample strays by more than this many standard deviations (under 1 in 10^6 for
 #: a pair just at the threshold, and far less above it).
 DEVIATIONS = 5
-#: Members of a block, and shingles of each that are compared there. Longer sets
-#: are judged by as many of them and then compared in full.
+#: Members of a block, and shingles of each that are compared there, by half of
+#: their hashes. Longer sets are judged by as many of them; all that is found is
+#: then compared in full.
 BLOCK = 512
-BLOCK_SHINGLES = 4096
+BLOCK_SHINGLES = 1024
+#: So many equal halves may belong to different shingles (under 1 in 10^12 for more).
+CHANCE = 2
 #: Different shingles that a block looks at in one step.
 STEP = 4096
 #: Flipping this bit makes the signed order of stored values that of the hashes.
@@ -93,6 +96,17 @@ def _full_sets(shingle_words: int):
     return run
 
 
+def _half_sets(shingle_words: int):
+    """The first half of each of a text's smallest shingle hashes, in the order of the hashes."""
+
+    def run(batches):
+        for batch in batches:
+            sets = [(s[:BLOCK_SHINGLES] >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in shingle_sets(batch.column(1), shingle_words)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int32()))], names=["node", "shingles"])
+
+    return run
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity_percent: int = 80) -> DataFrame:
     """Group the documents whose word shingles overlap by at least the threshold.
 
@@ -208,9 +222,9 @@ def _apart_links(placed: DataFrame, texts: DataFrame, shingle_words: int, percen
     members = settle(members, "near-duplicates")
     sizes = members.groupBy("home").agg(F.ceil(F.count_if("apart") / BLOCK).alias("across"), F.ceil(F.count("*") / BLOCK).alias("down"))
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = texts.join(nodes, "doc_id", "left_semi").mapInArrow(_full_sets(shingle_words), "node long, shingles array<long>")
+    sets = texts.join(nodes, "doc_id", "left_semi").mapInArrow(_half_sets(shingle_words), "node long, shingles array<int>")
     # Rows that repeat an id are one document, as in the classes.
-    sets = sets.groupBy("node").agg(F.first(F.slice("shingles", 1, BLOCK_SHINGLES)).alias("shingles"))
+    sets = sets.groupBy("node").agg(F.first("shingles").alias("shingles"))
     own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
     sized = members.join(sizes, "home")
@@ -270,7 +284,7 @@ def _links_in_blocks(percent: int):
             links = np.where(whole, 100 * common >= percent * (a + b - common), common >= np.floor(0.8 * size - DEVIATIONS * spread))
             links &= part[seeks][:, None] != part[~seeks][None, :]
             x, y = np.nonzero(links)
-            sure = whole[x, y]
+            sure = (whole & (100 * (common - CHANCE) >= percent * (a + b - common + CHANCE)))[x, y]
             _, once = np.unique(np.stack([x, np.where(sure, part[~seeks][y], node[~seeks][y]), sure]), axis=1, return_index=True)
             yield pa.RecordBatch.from_arrays([pa.array(node[seeks][x[once]]), pa.array(node[~seeks][y[once]])], names=["a", "b"])
 

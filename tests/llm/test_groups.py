@@ -164,7 +164,7 @@ def test_variants_are_those_of_all_pairs(spark, tmp_path):
     pick = random.Random(4)
     stems = ["letters", "Lettérs", "lettrs", "leters", "wording", "wordings", "wordingss", "Übermut", "übermut", "short", "banana", "bananas", "×÷×÷×÷"]
     rows = [(i, " ".join(pick.choices(stems, weights=[4**(k % 5) for k in range(len(stems))], k=60)) + pick.choice(["", "-letters,LETTERS_lettersĀ", " 1st"])) for i in range(300)]
-    rows += [(300, None), (301, ""), (302, "x")]
+    rows += [(300, None), (301, ""), (302, "x"), (303, "chained " * 6 + "chainedx " * 40 + "chainedxy " * 300)]
     folder = save(spark, tmp_path, "documents", [(*row, 7) for row in rows], "doc_id long, text string, n long")
     found = jobs.word_variants(spark, folder).collect()
     expected = plain_variants(rows, 199)
