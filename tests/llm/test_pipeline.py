@@ -37,3 +37,13 @@ def test_documents_without_any_language_label_stay(spark, tmp_path):
     rows = [(1, line("a", 60)), (2, "привет"), (3, "12 \u2014 34"), (4, None)]
     docs = spark.createDataFrame([(i, text, None, "web", 0) for i, text in rows], SCHEMA)
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {1, 2}
+
+
+def test_columns_named_like_those_of_the_stages_come_through(spark, tmp_path):
+    own = {"score": "7", "lang_pred": "own", "row_id": "r", "kept_text": "k", "document": "d"}
+    passage = line("passage", 40)
+    rows = [(i, f"{line(i, 60)} {passage}", "en", "web", 0, *own.values()) for i in range(3)]
+    docs = spark.createDataFrame(rows, SCHEMA + "".join(f", {name} string" for name in own))
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.keep_one_of_similar, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+    assert [(r.doc_id, r.text.strip(), *(r[name] for name in own)) for r in docs.orderBy("doc_id").collect()] == [(i, line(i, 60), *own.values()) for i in range(3)]
