@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)``, works on all that the stage before it
 kept, and is written before the next one starts. All but the last return the
-columns of ``documents`` and ``row_id``, which the first one gives to every row:
-``doc_id`` may repeat or be null, so later stages tell rows apart by ``row_id``.
+columns of ``documents`` and ``corpus_row``, which the first one gives to every row:
+``doc_id`` may repeat or be null, so later stages tell rows apart by ``corpus_row``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ END_OF_TEXT = 50256
 
 def _by_row(docs: DataFrame) -> DataFrame:
     """The texts with the number of their row for an id."""
-    return docs.select(F.col("row_id").alias("doc_id"), "text")
+    return docs.select(F.col("corpus_row").alias("doc_id"), "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,34 +30,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     with a letter stay.
     """
     model = language_id.train(docs)
-    numbered = docs.withColumn("row_id", F.monotonically_increasing_id())
+    numbered = docs.withColumn("corpus_row", F.monotonically_increasing_id())
     if not model.families:
         return numbered.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify_languages(numbered, model)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(numbered.columns)
+    # Packed into one column, the document's own columns cannot clash with those of the result.
+    found = language_id.identify_languages(numbered.select("text", F.struct("*").alias("document")), model)
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
     groups = near_duplicates.near_duplicates(_by_row(docs), shingle_words=5)
-    others = groups.where("not kept").select(F.col("doc_id").alias("row_id"))
-    return docs.join(others, "row_id", "left_anti").select(docs.columns)
+    others = groups.where("not kept").select(F.col("doc_id").alias("corpus_row"))
+    return docs.join(others, "corpus_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur more than once; drop what is then empty."""
     kept = repeated_passages.remove_repeated_passages(_by_row(docs), window=35)
-    changed = kept.where("n_removed > 0").select(F.col("doc_id").alias("row_id"), "kept_text")
-    joined = docs.join(changed, "row_id", "left")
-    text = F.coalesce("kept_text", "text")
-    columns = {"text": text, "n_chars": F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("kept_text").cast("long"))}
-    return joined.where(F.col("kept_text").isNull() | (F.trim("kept_text") != "")).select(*(columns.get(c, F.col(c)).alias(c) for c in docs.columns))
+    changed = kept.where("n_removed > 0").select(F.col("doc_id").alias("changed_row"), F.col("kept_text").alias("left_text"))
+    joined = docs.select(F.struct("*").alias("document")).join(changed, F.col("document.corpus_row") == F.col("changed_row"), "left")
+    left = F.col("left_text")
+    shorter = F.struct(left.alias("text"), F.length(left).cast("long").alias("n_chars"))
+    own = lambda name: F.col("document").getField(name)
+    columns = [(F.when(left.isNotNull(), shorter[c]).otherwise(own(c)) if c in ("text", "n_chars") else own(c)).alias(c) for c in docs.columns]
+    return joined.where(left.isNull() | (F.trim(left) != "")).select(columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
     leaks = benchmark_leaks.find_leaks(_by_row(docs), read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select(docs.columns)
+    return docs.join(leaks.select(F.col("doc_id").alias("corpus_row")).distinct(), "corpus_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
