@@ -8,7 +8,6 @@ pipeline, so every score comes from a saved model.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citystream.ml import species as ml
 from citystream.plans.tables import read_table, stream_table
