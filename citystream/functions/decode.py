@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 # Click payloads: {"timestamp": "dd-MM-yyyy HH:mm:ss:SSS", "page": "..."}.
 CLICK_TIME_FORMAT = "dd-MM-yyyy HH:mm:ss:SSS"
-CLICK_TIME_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{3}$"
 
 # Phone messages: {"number": "...", "date": "yyyy-MM-dd HH:mm:ss"}.
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-MESSAGE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 # Measurements: four decimal numbers, optionally quoted, extra fields ignored.
 DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
@@ -28,38 +26,39 @@ def shape_of(fmt: str) -> str:
     """Regex for the exact text shape of an all-numeric datetime pattern (one digit per pattern letter)."""
     special = set("\\^$.|?*+()[]{}")
     parts = ["[0-9]" if ch.isalpha() else ("\\" + ch if ch in special else ch) for ch in fmt]
-    return "^" + "".join(parts) + "$"
+    return "^" + "".join(parts) + r"\z"
 
 
-def strict_time(text: Column, fmt: str, shape: str) -> Column:
-    """Parse ``text`` only when it has exactly the expected shape and names a real time."""
-    return F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt)))
+def strict_time(text: Column, fmt: str) -> Column:
+    """Parse ``text`` only when it has exactly the shape of ``fmt`` and names a real time.
 
-
-def json_document(value: Column) -> Column:
-    """A payload parsed once, as the first element of an array that an end mark closes.
-
-    The mark shows whether the payload was one JSON value and nothing else.
+    A cast reads standard times in a fraction of what a pattern takes, so times
+    with all parts from year to second are put in that order first.
     """
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
-
-
-def text_field(doc: Column, name: str) -> Column:
-    """A field of a parsed payload, if that is one JSON object and the field a JSON string."""
-    field = F.try_variant_get(doc, f"$[0].{name}", "variant")
-    alone = (F.try_variant_get(doc, "$[1]", "string") == "end") & F.try_variant_get(doc, "$[2]", "variant").isNull()
-    return F.when(alone & (F.schema_of_variant(field) == "STRING"), F.try_variant_get(field, "$", "string"))
-
-
-def click_fields(doc: Column, time_format: str = CLICK_TIME_FORMAT) -> tuple[Column, Column]:
-    """(event_time, page) of a parsed click document; null when the field does not decode."""
-    shape = CLICK_TIME_SHAPE if time_format == CLICK_TIME_FORMAT else shape_of(time_format)
-    return strict_time(text_field(doc, "timestamp"), time_format, shape), text_field(doc, "page")
+    part = lambda letters: F.substring(text, fmt.index(letters) + 1, len(letters))
+    letters = sorted(filter(str.isalpha, fmt))
+    if fmt == MESSAGE_TIME_FORMAT:
+        time = text.try_cast("timestamp")
+    elif letters in (sorted("yyyyMMddHHmmss"), sorted("yyyyMMddHHmmssSSS")):
+        date, clock = F.concat_ws("-", part("yyyy"), part("MM"), part("dd")), F.concat_ws(":", part("HH"), part("mm"), part("ss"))
+        fraction = [F.lit("."), part("SSS")] if "S" in letters else []
+        time = F.concat(date, F.lit(" "), clock, *fraction).try_cast("timestamp")
+    else:
+        time = F.try_to_timestamp(text, F.lit(fmt))
+    return F.when(text.rlike(shape_of(fmt)), time)
+
+
+def json_values(value: Column) -> Column:
+    """The JSON values of a payload and, behind them, an end mark; null if it is no JSON.
+
+    Two elements mean that the payload was one JSON value and nothing else.
+    """
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]'))), "$", "array<variant>")
 
 
-def message_fields(doc: Column) -> tuple[Column, Column]:
-    """(number, date) of a parsed phone-message document; null when the field does not decode."""
-    return text_field(doc, "number"), strict_time(text_field(doc, "date"), MESSAGE_TIME_FORMAT, MESSAGE_TIME_SHAPE)
+def json_text(field: Column) -> Column:
+    """The text of a parsed JSON value, if that is a string."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
 def decode_delimited_numbers(value: Column, count: int = 4, sep: str = ",") -> tuple[Column, list[Column]]:

@@ -13,37 +13,43 @@ from pyspark.sql import functions as F
 
 from citystream.functions.decode import (
     CLICK_TIME_FORMAT,
-    click_fields,
+    MESSAGE_TIME_FORMAT,
     decode_delimited_numbers,
-    json_document,
-    message_fields,
+    json_text,
+    json_values,
+    strict_time,
 )
 from citystream.operators.relational import order_limits, previous_in_order
 
 MEASUREMENT_FIELDS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
 
-def _staged(log: DataFrame, fields, keep: Sequence[str], barrier: bool = False) -> DataFrame:
-    """Parse each payload once, then derive the typed fields once.
+def _staged(log: DataFrame, text: str, time: str, time_format: str, keep: Sequence[str], barrier: bool = False) -> DataFrame:
+    """Payloads as ``__text`` and ``__time``, from their fields ``text`` and ``time``; null what does not decode.
 
-    Two projections: the JSON document first, then the typed fields read from
-    it. Each intermediate column is used more than once above it, so the
-    optimizer keeps the projections apart instead of repeating the parse or
-    the time parsing for every use. With ``barrier`` the parse projection
+    One projection per step: parse, check that the payload is one value, take
+    the fields, their texts, the time. Each intermediate column is used more
+    than once above it, so the optimizer keeps the projections apart instead of
+    repeating a step for every use. With ``barrier`` the parse projection
     also carries the task's partition id, a non-deterministic column: the
     optimizer does not push filters through such a projection, so a validity
     filter stays above the parse instead of parsing every payload a second
     time below it. No filter on the payloads could reach the scan anyway.
     """
     extra = [F.spark_partition_id().alias("__pid")] if barrier else []
-    parsed = log.select(*keep, json_document(F.col("value")).alias("__doc"), *extra)
-    a, b = fields(F.col("__doc"))
-    carried = ["__pid"] if barrier else []
-    return parsed.select(*keep, *carried, a.alias("__a"), b.alias("__b"))
+    carried = [*keep, "__pid"] if barrier else keep
+    field = lambda name: F.try_variant_get("__doc", f"$.{name}", "variant")
+    return (
+        log.select(*keep, json_values(F.col("value")).alias("__values"), *extra)
+        .select(*carried, F.when(F.size("__values") == 2, F.get("__values", F.lit(0))).alias("__doc"))
+        .select(*carried, field(text).alias("__text"), field(time).alias("__time"))
+        .select(*carried, json_text(F.col("__text")).alias("__text"), json_text(F.col("__time")).alias("__time"))
+        .select(*carried, "__text", strict_time(F.col("__time"), time_format).alias("__time"))
+    )
 
 
 def _present() -> Column:
-    return F.coalesce(F.col("__a").isNotNull() & F.col("__b").isNotNull(), F.lit(False))
+    return F.coalesce(F.col("__text").isNotNull() & F.col("__time").isNotNull(), F.lit(False))
 
 
 def _valid_above_barrier() -> Column:
@@ -53,14 +59,14 @@ def _valid_above_barrier() -> Column:
 
 def decode_clicks(log: DataFrame, time_format: str = CLICK_TIME_FORMAT) -> DataFrame:
     """Every click record with its position, decoded time and page (null when invalid) and raw value."""
-    typed = _staged(log, lambda d: click_fields(d, time_format), ("partition", "offset", "value"))
+    typed = _staged(log, "page", "timestamp", time_format, ("partition", "offset", "value"))
     valid = _present()
     return typed.select(
         "partition",
         "offset",
         valid.alias("valid"),
-        F.when(valid, F.col("__a")).alias("event_time"),
-        F.when(valid, F.col("__b")).alias("page"),
+        F.when(valid, F.col("__time")).alias("event_time"),
+        F.when(valid, F.col("__text")).alias("page"),
         F.col("value").alias("raw"),
     )
 
@@ -69,30 +75,30 @@ def valid_clicks(
     log: DataFrame, keep: Sequence[str] = ("partition", "offset", "log_time"), time_format: str = CLICK_TIME_FORMAT
 ) -> DataFrame:
     """Only the clicks that decode, as ``event_time`` and ``page`` plus the ``keep`` columns."""
-    typed = _staged(log, lambda d: click_fields(d, time_format), tuple(keep), barrier=True)
+    typed = _staged(log, "page", "timestamp", time_format, tuple(keep), barrier=True)
     return typed.where(_valid_above_barrier()).select(
-        *keep, F.col("__a").alias("event_time"), F.col("__b").alias("page")
+        *keep, F.col("__time").alias("event_time"), F.col("__text").alias("page")
     )
 
 
 def decode_messages(log: DataFrame) -> DataFrame:
     """Every phone-message record with its position, validity, number, date and raw value."""
-    typed = _staged(log, message_fields, ("partition", "offset", "value"))
+    typed = _staged(log, "number", "date", MESSAGE_TIME_FORMAT, ("partition", "offset", "value"))
     valid = _present()
     return typed.select(
         "partition",
         "offset",
         valid.alias("valid"),
-        F.when(valid, F.col("__a")).alias("number"),
-        F.when(valid, F.col("__b")).alias("date"),
+        F.when(valid, F.col("__text")).alias("number"),
+        F.when(valid, F.col("__time")).alias("date"),
         F.col("value").alias("raw"),
     )
 
 
 def valid_messages(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Only the messages that decode, as ``number`` (as sent) and ``date`` plus the ``keep`` columns."""
-    typed = _staged(log, message_fields, tuple(keep), barrier=True)
-    return typed.where(_valid_above_barrier()).select(*keep, F.col("__a").alias("number"), F.col("__b").alias("date"))
+    typed = _staged(log, "number", "date", MESSAGE_TIME_FORMAT, tuple(keep), barrier=True)
+    return typed.where(_valid_above_barrier()).select(*keep, F.col("__text").alias("number"), F.col("__time").alias("date"))
 
 
 def decode_measurements(log: DataFrame, names: Sequence[str] = MEASUREMENT_FIELDS) -> DataFrame:

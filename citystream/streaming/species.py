@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from citystream.ml.species import FEATURES, PREDICTED
 from citystream.operators.logs import decode_measurements
-from citystream.streaming.runner import StreamRun, run_available
+from citystream.streaming.runner import StreamRun, run_available, stream_to_log
 
 PREDICTION_COLUMNS = ("partition", "offset", *FEATURES, "species", "message")
 
@@ -78,3 +79,14 @@ def score_measurement_stream(
 
     writer = decoded.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return run_available(writer)
+
+
+def prediction_writer(
+    log_stream: DataFrame, model: PipelineModel, checkpoint: str, path: str | None = None, kafka_options: dict[str, str] | None = None
+) -> DataStreamWriter:
+    """A writer that publishes the prediction lines of a measurement stream, to Kafka or to a file-backed log.
+
+    Records that do not decode are skipped. Delivery is that of :func:`stream_to_log`.
+    """
+    messages = score_batch(model, decode_measurements(log_stream)).select("message")
+    return stream_to_log(messages, checkpoint, path, "delimited", kafka_options)

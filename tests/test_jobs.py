@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from citystream.ml import species as ml
 from citystream.operators import marts, relational
 from citystream.plans import messages, publish, rides, species, streams, taxi
+from citystream.plans.tables import stream_table
+from citystream.session import run_folder
 from citystream.sources import jdbc
 from citystream.sources.files import EXACT_CSV, scan_csv, sink_csv
 from citystream.sources.compaction import compact_partitions, files_per_directory, read_compacted
+from citystream.streaming.runner import run_available
+from citystream.streaming.species import prediction_writer
 
 
 def _folder():
@@ -129,6 +133,10 @@ def test_species_classifier_accuracy_reload_and_stream(spark, sf001):
     first = stream.first()
     assert first.message.split(",")[-1] == first.species
 
+    folder = run_folder(spark, "published_predictions")
+    run_available(prediction_writer(stream_table(spark, sf001, "measurement_log"), model, f"{folder}/checkpoint", f"{folder}/out"))
+    assert sorted(r.value for r in spark.read.text(f"{folder}/out").collect()) == sorted(r.message for r in stream.collect())
+
 
 def test_label_index_is_alphabetical_and_skips_nulls(spark):
     df = spark.createDataFrame([("z",), ("z",), ("z",), ("a",), ("m",), (None,)], "species STRING")
