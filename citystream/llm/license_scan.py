@@ -3,7 +3,8 @@
 Words that occur once in both a stretch of text and a template anchor the two.
 The longest run of anchors in the same order is kept, and the gaps between them
 are aligned the same way. What share of a template finds its place is its
-coverage, whatever was inserted, left out or changed between.
+coverage, whatever was inserted, left out or changed between. Only the words that
+name the license and its version have to be there, as they stand.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_GNU = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
+_GNU = "This program is free software: you can redistribute it and/or modify it under the terms of the *GNU {}* as published by the Free Software Foundation, "
 _GNU_LICENSES = {
     "GPL-1.0": ("General Public License", "1"),
     "GPL-2.0": ("General Public License", "2"),
@@ -49,24 +50,26 @@ _BSD_3 = (
 _BSD_4 = "All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by "
 
 #: License notices, standard headers and the granting parts of short licenses, by
-#: their SPDX identifiers. Relatives are all listed, as a notice of one that is
-#: missing would be taken for the next.
+#: their SPDX identifiers. Names and versions stand between asterisks. Relatives that
+#: differ in whole sentences are all listed, as one that is missing would be taken for the next.
 TEMPLATES = {
+    "Apache-1.1": ["Licensed under the *Apache* Software *License*, Version *1.1*."],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+        "Licensed under the *Apache License*, Version *2.0*.",
+        "Licensed under *Apache License 2.0*.",
+        "Licensed under the *Apache License*, Version *2.0* (the \"License\"); you may not use this file except in compliance with the "
         "License. You may obtain a copy of the License at",
     ],
     **{
         f"CC-{short}-{version}": [
-            f"Licensed under CC {short} {version}.",
-            f"This work is licensed under a Creative Commons {name} {version} {scope} License.",
+            f"Licensed under *CC {short} {version}*.",
+            f"This work is licensed under a Creative Commons *{name} {version}* {scope} License.",
         ]
         for short, name in _CREATIVE_COMMONS.items()
         for version, scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
     },
     "CC0-1.0": [
-        "Licensed under CC0 1.0.",
+        "Licensed under *CC0 1.0*.",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
         "The person who associated a work with this deed has dedicated the work to the public domain by waiving all of his or her "
         "rights to the work worldwide under copyright law, including all related and neighboring rights, to the extent allowed by law.",
@@ -75,29 +78,30 @@ TEMPLATES = {
     ],
     **{
         license_id: [
-            f"This work is licensed under the GNU {name}, version {version}.",
-            _GNU.format(name) + f"version {version} of the License.",
+            f"This work is licensed under the *GNU {name}*, version *{version}*.",
+            _GNU.format(name) + f"version *{version}* of the License.",
         ]
         for license_id, (name, version) in _GNU_LICENSES.items()
     },
     **{
-        f"{license_id}-or-later": [_GNU.format(name) + f"either version {version} of the License, or (at your option) any later version."]
+        f"{license_id}-or-later": [_GNU.format(name) + f"either version *{version}* of the License, or (at your option) any *later* version."]
         for license_id, (name, version) in _GNU_LICENSES.items()
     },
-    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0."],
-    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."],
-    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", _BSD_2],
-    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", _BSD_2 + _BSD_3],
+    "MPL-1.1": ["The contents of this file are subject to the *Mozilla Public License* Version *1.1*."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the *Mozilla Public License*, v. *2.0*."],
+    "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the *Eclipse Public License* v*1.0*."],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the *Eclipse Public License* *2.0*."],
+    "BSD-2-Clause": ["Released under the *BSD 2-Clause* License.", _BSD_2],
+    "BSD-3-Clause": ["Released under the *BSD 3-Clause* License.", _BSD_2 + _BSD_3],
     "BSD-4-Clause": [_BSD_2 + _BSD_4 + _BSD_3],
     "MIT": [
-        "Released under the MIT License.",
+        "Released under the *MIT License*.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ],
     "ISC": [
+        "Released under the *ISC License*.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
     ],
@@ -106,7 +110,7 @@ TEMPLATES = {
         "The software is provided as is and the author disclaims all warranties"
     ],
     "BSL-1.0": [
-        "Distributed under the Boost Software License, Version 1.0.",
+        "Distributed under the *Boost Software License*, Version *1.0*.",
         "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
         "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, "
         "and transmit the Software, and to prepare derivative works of the Software",
@@ -120,7 +124,8 @@ TEMPLATES = {
         "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
         "commercial or non-commercial, and by any means."
     ],
-    "OFL-1.1": ["This Font Software is licensed under the SIL Open Font License, Version 1.1."],
+    "Artistic-2.0": ["Licensed under the *Artistic License*, Version *2.0*."],
+    "OFL-1.1": ["This Font Software is licensed under the *SIL Open Font License*, Version *1.1*."],
 }
 #: A word, or a number with its parts, such as 4.0.
 WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
@@ -169,20 +174,31 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
 
 
 class Notice:
-    """A template with the words that lead to it.
+    """A template with the words that lead to it, and those that name the license.
 
-    At a coverage of at least ``least``, a text lacks fewer words than there are
+    Words between asterisks have to be in the text next to each other. At a coverage of at least ``least``, a text lacks fewer words than there are
     ``keys``, so it holds one of these.
     """
 
     def __init__(self, license_id: str, text: str, least: float):
-        self.license_id, self.words = license_id, words_of(text)
+        self.license_id, self.words = license_id, []
+        self.names: list[range] = []
+        for k, part in enumerate(text.split("*")):
+            found = words_of(part)
+            if k % 2:
+                self.names.append(range(len(self.words), len(self.words) + len(found)))
+            self.words += found
         missing = int(len(self.words) * (1 - least) + 1e-9)
         places = sorted(range(len(self.words)), key=lambda i: (self.words.count(self.words[i]), -len(self.words[i]), i))
         self.keys: dict[str, list[int]] = {}
         for i in places[: missing + 1]:
             self.keys.setdefault(self.words[i], []).append(i)
 
+    def named_by(self, matched: list[tuple[int, int]]) -> bool:
+        """Whether the matched places hold every name as it stands in the template."""
+        shift = {j: i - j for i, j in matched}
+        return all(name[0] in shift and all(shift.get(j) == shift[name[0]] for j in name) for name in self.names)
+
 
 def find_notices(text: list[str], notices: list[Notice], least: float) -> list[tuple[str, float, int, int]]:
     """``(license, coverage, first word, end)`` of each notice in a text; where several overlap, the one with most words in place."""
@@ -206,17 +222,22 @@ def _candidates(text: list[str], notices: list[Notice], least: float) -> Iterato
         size = len(notice.words)
         if sum(word in present for word in notice.words) < least * size - 1e-9:
             continue
+        if any(notice.words[j] not in present for name in notice.names for j in name):
+            continue
         slack = size // 4 + 1
         starts = sorted({i - at for key, found in notice.keys.items() for at in found for i in places.get(key, ())})
         end = -1
         for start in starts:
             if start < end:
                 continue
-            a, b = max(0, start - slack, end), min(len(text), start + size + slack)
-            matched = align(text[a:b], notice.words)
-            if matched and len(matched) >= least * size - 1e-9:
-                yield notice.license_id, len(matched) / size, len(matched), a + matched[0][0], a + matched[-1][0] + 1
-                end = a + matched[-1][0] + 1
+            # Repeated words around a notice can hide anchors in it, so nearer limits are tried too.
+            for before, after in ((slack, slack), (0, slack), (slack, 0), (0, 0)):
+                a, b = max(0, start - before, end), min(len(text), start + size + after)
+                matched = align(text[a:b], notice.words)
+                if matched and len(matched) >= least * size - 1e-9 and notice.named_by(matched):
+                    yield notice.license_id, len(matched) / size, len(matched), a + matched[0][0], a + matched[-1][0] + 1
+                    end = a + matched[-1][0] + 1
+                    break
 
 
 def scan_licenses(documents: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least_coverage: float = 0.8) -> DataFrame:
@@ -226,6 +247,7 @@ def scan_licenses(documents: DataFrame, templates: dict[str, list[str]] = TEMPLA
     ``license_id``, ``coverage`` (0 to 1), and the notice's place in words of letters
     or numbers: ``first_word`` and ``end_word``. A text with several notices has several
     rows, one without has none; nulls have none. Rows that repeat are scanned each.
+    Template words between asterisks name the license: without them there is no notice.
     """
     notices = [Notice(license_id, text, least_coverage) for license_id, texts in templates.items() for text in texts]
     keys = sorted({key for notice in notices for key in notice.keys})
