@@ -17,6 +17,8 @@ Two things keep the shuffle small and even:
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,6 +36,17 @@ BUCKET_RUNS = 2_000
 LEAST_BUCKETS = 64
 
 
+def _at_most_two(batches):
+    """The rows of a task without the third and later ones of each key: two copies show that all in them repeats."""
+    seen = Counter()
+    for batch in batches:
+        wanted = []
+        for key in batch.column(0).to_pylist():
+            seen[key] += 1
+            wanted.append(seen[key] <= 2)
+        yield batch if all(wanted) else batch.filter(pa.array(wanted, pa.bool_()))
+
+
 def _window_minimisers(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window of words, the smallest hash of its short runs, and where it first stands.
 
@@ -54,7 +67,7 @@ def _runs(window: int):
     """Where windows follow each other with one minimiser at one place."""
 
     def run(batches):
-        for batch in batches:
+        for batch in _at_most_two(batches):
             keys = batch.column(0).to_numpy(zero_copy_only=False)
             for group in words(batch.column(1)):
                 if len(group.hashes) < window:
@@ -85,7 +98,7 @@ def _packed(window: int):
     """The word hashes of the runs named for each text, as one string each."""
 
     def run(batches):
-        for batch in batches:
+        for batch in _at_most_two(batches):
             keys, spans = batch.column(0), batch.column(2)
             for group in words(batch.column(1)):
                 rows = []
@@ -199,7 +212,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     parts = F.ceil(F.col("runs") / BUCKET_RUNS)
     part = F.pmod(F.xxhash64("doc_key", "start"), parts)
     spans = likely.groupBy("doc_key").agg(
-        F.collect_list(
+        F.collect_set(
             F.struct(
                 "minimiser", "start", "windows", (parts > 1).alias("shared"), F.pmod(F.xxhash64("minimiser", part), F.lit(buckets)).alias("bucket")
             )
@@ -211,7 +224,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     found = settle(strings.groupBy("bucket").applyInArrow(_repeats_in_bucket(window), FOUND), "repeated-passages")
     apart = found.where("kind is not null").groupBy("kind").agg(F.collect_list(F.struct("doc_key", "start", "stop")).alias("same"))
     covered = found.where("kind is null").select("doc_key", "start", "stop").union(apart.where("size(same) > 1").select(F.inline("same")))
-    removed = covered.groupBy("doc_key").agg(F.collect_list(F.struct("start", "stop")).alias("removed"))
+    removed = covered.groupBy("doc_key").agg(F.collect_set(F.struct("start", "stop")).alias("removed"))
     return (
         texts.join(removed, "doc_key", "left")
         .select("doc_key", "text", "removed", "doc_id")
