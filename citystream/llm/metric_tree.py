@@ -135,6 +135,7 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         deal(queries, packs).groupBy("length", "block").applyInArrow(pack, "length int, ids binary, queries binary")
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     )
-    found = trees.join(asked, ["length", "block"]).select("tree", "ids", "queries").mapInArrow(search, "query_id long, vec_id long, score long")
+    # Size estimates see neither the trees nor how often the queries are repeated, so the join is told to sort.
+    found = trees.join(asked.hint("merge"), ["length", "block"]).select("tree", "ids", "queries").mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

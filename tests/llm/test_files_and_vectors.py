@@ -136,3 +136,10 @@ def test_vector_search_equals_comparing_all(spark, monkeypatch):
         best = [i for i in np.lexsort((np.arange(900), -scores)) if i != query][:5]
         assert [found[query][k] for k in range(1, 6)] == [(i, scores[i]) for i in best]
     assert metric_tree.nearest_by_product(table.limit(0), table).count() == 0
+
+
+def test_repeated_queries_do_not_pass_through_one_machine(spark):
+    table = spark.range(200).selectExpr("id AS vec_id", "array(id, 200 - id) AS vector")
+    found = metric_tree.nearest_by_product(table, table.where("vec_id % 50 = 0"), k=5)
+    assert found.count() == 20
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
