@@ -107,7 +107,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     """``(word, near, near_n)``: every pair of words that are exactly one edit apart, in both directions."""
     known = vocabulary.mapInArrow(_keys(False), "near string, near_n long, keys array<long>").select("near", "near_n", F.col("keys")[0].alias("key"))
     around = vocabulary.select("word").mapInArrow(_keys(True), "word string, keys array<long>").select("word", F.explode("keys").alias("key"))
-    met = around.join(known, "key").where("word != near and abs(char_length(word) - char_length(near)) <= 1")
+    # Size estimates do not see how long the lists are, so the join is told to sort instead of sending one side everywhere.
+    met = around.hint("merge").join(known, "key").where("word != near and abs(char_length(word) - char_length(near)) <= 1")
     return met.where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
 
 
@@ -125,7 +126,7 @@ def spelling_variants(vocabulary: DataFrame, times: int = 5) -> DataFrame:
     form_n = -F.col("best.less")
     formed = form_n >= times * F.col("n")
     found = settle(
-        words.join(best, "word", "left").select(
+        words.join(best.hint("merge"), "word", "left").select(
             "word", F.when(formed, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"), F.when(formed, form_n).alias("form_n")
         ),
         "spelling",
@@ -134,8 +135,8 @@ def spelling_variants(vocabulary: DataFrame, times: int = 5) -> DataFrame:
     ahead = found.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         further = ahead.select(F.col("word").alias("root"), F.col("root").alias("beyond"))
-        ahead = settle(ahead.join(further, "root", "left").select("word", F.coalesce("beyond", "root").alias("root"), F.col("beyond").isNotNull().alias("moved")), "spelling")
+        ahead = settle(ahead.join(further.hint("merge"), "root", "left").select("word", F.coalesce("beyond", "root").alias("root"), F.col("beyond").isNotNull().alias("moved")), "spelling")
         if ahead.where("moved").isEmpty():
             break
         ahead = ahead.drop("moved")
-    return found.join(ahead.drop("moved"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(ahead.drop("moved").hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -172,6 +172,12 @@ def test_variants_are_those_of_all_pairs(spark, tmp_path):
     assert any(form and root != form for _, form, root, *_ in expected)
 
 
+def test_lists_of_edits_do_not_pass_through_one_machine(spark):
+    near = spelling.near_words(spark.createDataFrame([("letters", 9), ("lettets", 5), ("wording", 7)], "word string, n long").repartition("word"))
+    assert {tuple(row) for row in near.collect()} == {("letters", "lettets", 5), ("lettets", "letters", 9)}
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_documents_have_no_words(spark, tmp_path):
     folder = save(spark, tmp_path, "documents", [], "doc_id long, text string")
     assert jobs.word_variants(spark, folder).count() == 0
