@@ -48,6 +48,8 @@ BLOCK_SHINGLES = 1024
 CHANCE = 2
 #: Different shingles that a block looks at in one step.
 STEP = 4096
+#: Bits by document in the map of wanted ids; one in so many other texts is read in vain.
+BITS_PER_ID = 16
 #: Flipping this bit makes the signed order of stored values that of the hashes.
 TOP_BIT = np.uint64(1 << 63)
 
@@ -184,6 +186,26 @@ def _rare_lists(classes: DataFrame) -> DataFrame:
     )
 
 
+def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The texts of ``nodes(node)``, which must be cheap to read twice, and a few others.
+
+    Only a bitmap of hashed ids goes to the tasks that read the texts, so the
+    texts need no shuffle to be found.
+    """
+    bits = BITS_PER_ID * max(1, nodes.count())
+    place = lambda column: F.pmod(F.xxhash64(F.col(column)), F.lit(bits)) + 1
+    maps = (
+        nodes.select(place("node").alias("place"))
+        .select(F.bitmap_bucket_number("place").alias("bucket"), F.bitmap_bit_position("place").alias("bit"))
+        .repartition("bucket")
+        .groupBy("bucket")
+        .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    )
+    placed = texts.withColumn("bucket", F.bitmap_bucket_number(place("doc_id"))).withColumn("bit", F.bitmap_bit_position(place("doc_id")).cast("int"))
+    is_set = "cast(conv(hex(substr(bitmap, bit div 8 + 1, 1)), 16, 10) as int) & shiftleft(1, bit % 8) != 0"
+    return placed.join(F.broadcast(maps), "bucket").where(is_set).select("doc_id", "text")
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets reach the threshold."""
     pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -198,8 +220,8 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle_wo
         .select("a", "b"),
         "near-duplicates",
     )
-    nodes = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    sets = texts.join(nodes, "doc_id", "left_semi").mapInArrow(_full_sets(shingle_words), "node long, shingles array<long>")
+    nodes = likely.select(F.col("a").alias("node")).union(likely.select("b"))
+    sets = _texts_of(texts, nodes).mapInArrow(_full_sets(shingle_words), "node long, shingles array<long>")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
         likely.join(sets.toDF("a", "shingles_a"), "a")
@@ -221,18 +243,19 @@ def _apart_links(placed: DataFrame, texts: DataFrame, shingle_words: int, percen
     )
     members = settle(members, "near-duplicates")
     sizes = members.groupBy("home").agg(F.ceil(F.count_if("apart") / BLOCK).alias("across"), F.ceil(F.count("*") / BLOCK).alias("down"))
-    nodes = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = texts.join(nodes, "doc_id", "left_semi").mapInArrow(_half_sets(shingle_words), "node long, shingles array<int>")
+    sets = _texts_of(texts, members.select("node")).mapInArrow(_half_sets(shingle_words), "node long, shingles array<int>")
     # Rows that repeat an id are one document, as in the classes.
     sets = sets.groupBy("node").agg(F.first("shingles").alias("shingles"))
     own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
     sized = members.join(sizes, "home")
     row = ["home", "node", "n", "part"]
-    seekers = sized.where("apart").select(*row, own("across").alias("i"), every("down").alias("j"), F.lit(True).alias("seeks"))
-    others = sized.select(*row, every("across").alias("i"), own("down").alias("j"), F.lit(False).alias("seeks"))
-    dealt = seekers.union(others).join(sets, "node").repartition("home", "i", "j").sortWithinPartitions("home", "i", "j")
-    return dealt.select("home", "i", "j", "node", "n", "part", "seeks", "shingles").mapInArrow(_links_in_blocks(percent), "a long, b long")
+    seekers = sized.where("apart").select(*row, own("across").alias("i"), every("down").alias("j"), F.lit(True).alias("seeks"), F.lit(False).alias("listed"))
+    others = sized.select(*row, every("across").alias("i"), own("down").alias("j"), F.lit(False).alias("seeks"), F.lit(True).alias("listed"))
+    # A member may meet the others of a block in both roles, but brings its shingles once.
+    roles = seekers.union(others).groupBy(*row, "i", "j").agg(F.max("seeks").alias("seeks"), F.max("listed").alias("listed"))
+    dealt = roles.join(sets, "node").repartition("home", "i", "j").sortWithinPartitions("home", "i", "j")
+    return dealt.select("home", "i", "j", "node", "n", "part", "seeks", "listed", "shingles").mapInArrow(_links_in_blocks(percent), "a long, b long")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -251,8 +274,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _common(sets: pa.ChunkedArray, seeks: np.ndarray) -> np.ndarray:
-    """How many shingles each seeking row has in common with each other one."""
+def _common(sets: pa.ChunkedArray, seeks: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """How many shingles each seeking row has in common with each listed one."""
     sets = sets.combine_chunks()
     owner = np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy()))
     _, code, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
@@ -260,32 +283,32 @@ def _common(sets: pa.ChunkedArray, seeks: np.ndarray) -> np.ndarray:
     owner, code = owner[shared], np.unique(code[shared], return_inverse=True)[1]
     order = np.argsort(code, kind="stable")
     owner, code = owner[order], code[order]
-    found = np.zeros((seeks.sum(), (~seeks).sum()), dtype=np.float32)
+    found = np.zeros((seeks.sum(), listed.sum()), dtype=np.float32)
     for first in range(0, int(code[-1]) + 1 if len(code) else 0, STEP):
         part = slice(*np.searchsorted(code, [first, first + STEP]))
         has = np.zeros((len(sets), STEP), dtype=np.float32)
         has[owner[part], code[part] - first] = 1
-        found += has[seeks] @ has[~seeks].T
+        found += has[seeks] @ has[listed].T
     return found
 
 
 def _links_in_blocks(percent: int):
     def run(batches):
         for block in _blocks(batches):
-            node, n, part, seeks = (block.column(name).to_numpy() for name in ("node", "n", "part", "seeks"))
-            if not seeks.any() or seeks.all():
+            node, n, part, seeks, listed = (block.column(name).to_numpy() for name in ("node", "n", "part", "seeks", "listed"))
+            if not seeks.any() or not listed.any():
                 continue
-            common = _common(block.column("shingles"), seeks)
-            a, b = n[seeks][:, None], n[~seeks][None, :]
+            common = _common(block.column("shingles"), seeks, listed)
+            a, b = n[seeks][:, None], n[listed][None, :]
             whole = np.maximum(a, b) <= BLOCK_SHINGLES
             # Of longer sets, as many values of their union are a sample.
             size, union = np.minimum(BLOCK_SHINGLES, a + b - common), (a + b) / 1.8
             spread = np.sqrt(0.16 * size * np.maximum(union - size, 0) / np.maximum(union - 1, 1))
             links = np.where(whole, 100 * common >= percent * (a + b - common), common >= np.floor(0.8 * size - DEVIATIONS * spread))
-            links &= part[seeks][:, None] != part[~seeks][None, :]
+            links &= part[seeks][:, None] != part[listed][None, :]
             x, y = np.nonzero(links)
             sure = (whole & (100 * (common - CHANCE) >= percent * (a + b - common + CHANCE)))[x, y]
-            _, once = np.unique(np.stack([x, np.where(sure, part[~seeks][y], node[~seeks][y]), sure]), axis=1, return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(node[seeks][x[once]]), pa.array(node[~seeks][y[once]])], names=["a", "b"])
+            _, once = np.unique(np.stack([x, np.where(sure, part[listed][y], node[listed][y]), sure]), axis=1, return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(node[seeks][x[once]]), pa.array(node[listed][y[once]])], names=["a", "b"])
 
     return run
