@@ -22,7 +22,7 @@ from citystream.llm.words import hash_runs, text_groups
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Texts are encoded in groups of about this many bytes (one text at least).
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 20
 #: Distinct pieces that a task remembers before it starts anew.
 REMEMBERED = 200_000
 
