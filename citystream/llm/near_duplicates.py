@@ -14,6 +14,8 @@ How large groups stay cheap:
 * A list is first compared with one leader. Only members that this leaves
   apart are then compared with the rest of the list, so a list of n similar
   documents takes about n comparisons.
+* The larger the collection, the more lists hold unrelated documents that share a
+  rare shingle by chance. Sketches tell these apart, so their sets are never fetched.
 * Where many members are nearly similar enough, that last comparison takes in
   all of them. Lists that share most members become one group, which is dealt to
   tasks in blocks; a task holds two blocks, and only links leave it.
@@ -150,7 +152,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity_per
         placed.join(of_leader, "leader", "left").withColumn("apart", F.col("part") != F.coalesce("leader_component", "leader")),
         "near-duplicates",
     )
-    left = _apart_links(placed, texts, shingle_words, similarity_percent)
+    left = _apart_links(placed, classes, texts, shingle_words, similarity_percent)
     more = settle(_verified(left, classes, texts, shingle_words, similarity_percent), "near-duplicates")
     groups = parts if more.isEmpty() else connected_components(found.union(more))
 
@@ -206,10 +208,15 @@ def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(maps), "bucket").where(is_set).select("doc_id", "text")
 
 
+def _halves(column: str) -> Column:
+    """The first half of each stored value, which keeps the order of the hashes."""
+    return F.transform(column, lambda value: F.shiftright(value, 32).cast("int"))
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets reach the threshold."""
     pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    sketches = classes.select("node", "n", "sketch")
+    sketches = classes.select("node", "n", _halves("sketch").alias("sketch"))
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect(union, "sketch_a"), "sketch_b"))
     likely = settle(
@@ -232,7 +239,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle_wo
     )
 
 
-def _apart_links(placed: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _apart_links(placed: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between the members of a list that its leader left apart and the rest of the list.
 
     Of several links from one member into the same connected part, one is given.
@@ -242,10 +249,21 @@ def _apart_links(placed: DataFrame, texts: DataFrame, shingle_words: int, percen
         F.first("n").alias("n"), F.first("part").alias("part"), F.max("apart").alias("apart")
     )
     members = settle(members, "near-duplicates")
-    sizes = members.groupBy("home").agg(F.ceil(F.count_if("apart") / BLOCK).alias("across"), F.ceil(F.count("*") / BLOCK).alias("down"))
+    sketches = classes.select("node", _halves("sketch").alias("shingles"))
+    close = _dealt(members, sketches).mapInArrow(_close_in_blocks(percent), "home long, node long, n long, part long, apart boolean")
+    members = settle(
+        close.groupBy("home", "node").agg(F.first("n").alias("n"), F.first("part").alias("part"), F.max("apart").alias("apart")),
+        "near-duplicates",
+    )
     sets = _texts_of(texts, members.select("node")).mapInArrow(_half_sets(shingle_words), "node long, shingles array<int>")
     # Rows that repeat an id are one document, as in the classes.
     sets = sets.groupBy("node").agg(F.first("shingles").alias("shingles"))
+    return _dealt(members, sets).mapInArrow(_links_in_blocks(percent), "a long, b long")
+
+
+def _dealt(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members with their shingles, in blocks in which each one left apart meets every other once."""
+    sizes = members.groupBy("home").agg(F.ceil(F.count_if("apart") / BLOCK).alias("across"), F.ceil(F.count("*") / BLOCK).alias("down"))
     own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
     sized = members.join(sizes, "home")
@@ -255,7 +273,7 @@ def _apart_links(placed: DataFrame, texts: DataFrame, shingle_words: int, percen
     # A member may meet the others of a block in both roles, but brings its shingles once.
     roles = seekers.union(others).groupBy(*row, "i", "j").agg(F.max("seeks").alias("seeks"), F.max("listed").alias("listed"))
     dealt = roles.join(sets, "node").repartition("home", "i", "j").sortWithinPartitions("home", "i", "j")
-    return dealt.select("home", "i", "j", "node", "n", "part", "seeks", "listed", "shingles").mapInArrow(_links_in_blocks(percent), "a long, b long")
+    return dealt.select("home", "i", "j", "node", "n", "part", "seeks", "listed", "shingles")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -292,22 +310,49 @@ def _common(sets: pa.ChunkedArray, seeks: np.ndarray, listed: np.ndarray) -> np.
     return found
 
 
+def _likely(block: pa.Table, percent: int, retained: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which seeking and listed rows may be linked, and which of these surely are.
+
+    The rows bring as many of their smallest shingles as ``retained`` says.
+    """
+    n, part, seeks, listed = (block.column(name).to_numpy() for name in ("n", "part", "seeks", "listed"))
+    common = _common(block.column("shingles"), seeks, listed)
+    a, b = n[seeks][:, None], n[listed][None, :]
+    whole = np.maximum(a, b) <= retained
+    # Of longer sets, as many values of their union are a sample.
+    size, union = np.minimum(retained, a + b - common), (a + b) / 1.8
+    spread = np.sqrt(0.16 * size * np.maximum(union - size, 0) / np.maximum(union - 1, 1))
+    links = np.where(whole, 100 * common >= percent * (a + b - common), common >= np.floor(0.8 * size - DEVIATIONS * spread))
+    links &= part[seeks][:, None] != part[listed][None, :]
+    return links, whole & (100 * (common - CHANCE) >= percent * (a + b - common + CHANCE))
+
+
+def _close_in_blocks(percent: int):
+    """The members that may have a link, judged by their sketches."""
+
+    def run(batches):
+        for block in _blocks(batches):
+            seeks, listed = block.column("seeks").to_numpy(), block.column("listed").to_numpy()
+            if not seeks.any() or not listed.any():
+                continue
+            links, _ = _likely(block, percent, SKETCH)
+            rows = np.union1d(np.flatnonzero(seeks)[links.any(axis=1)], np.flatnonzero(listed)[links.any(axis=0)])
+            if len(rows):
+                found = block.select(["home", "node", "n", "part", "seeks"]).take(pa.array(rows))
+                yield from found.rename_columns(["home", "node", "n", "part", "apart"]).combine_chunks().to_batches()
+
+    return run
+
+
 def _links_in_blocks(percent: int):
     def run(batches):
         for block in _blocks(batches):
-            node, n, part, seeks, listed = (block.column(name).to_numpy() for name in ("node", "n", "part", "seeks", "listed"))
+            node, part, seeks, listed = (block.column(name).to_numpy() for name in ("node", "part", "seeks", "listed"))
             if not seeks.any() or not listed.any():
                 continue
-            common = _common(block.column("shingles"), seeks, listed)
-            a, b = n[seeks][:, None], n[listed][None, :]
-            whole = np.maximum(a, b) <= BLOCK_SHINGLES
-            # Of longer sets, as many values of their union are a sample.
-            size, union = np.minimum(BLOCK_SHINGLES, a + b - common), (a + b) / 1.8
-            spread = np.sqrt(0.16 * size * np.maximum(union - size, 0) / np.maximum(union - 1, 1))
-            links = np.where(whole, 100 * common >= percent * (a + b - common), common >= np.floor(0.8 * size - DEVIATIONS * spread))
-            links &= part[seeks][:, None] != part[listed][None, :]
+            links, sure = _likely(block, percent, BLOCK_SHINGLES)
             x, y = np.nonzero(links)
-            sure = (whole & (100 * (common - CHANCE) >= percent * (a + b - common + CHANCE)))[x, y]
+            sure = sure[x, y]
             _, once = np.unique(np.stack([x, np.where(sure, part[listed][y], node[listed][y]), sure]), axis=1, return_index=True)
             yield pa.RecordBatch.from_arrays([pa.array(node[seeks][x[once]]), pa.array(node[listed][y[once]])], names=["a", "b"])
 
