@@ -33,9 +33,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     numbered = docs.withColumn("corpus_row", F.monotonically_increasing_id())
     if not model.families:
         return numbered.where(F.col("text").rlike(r"\p{L}"))
-    # Packed into one column, the document's own columns cannot clash with those of the result.
-    found = language_id.identify_languages(numbered.select("text", F.struct("*").alias("document")), model)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("document.*")
+    # Packed into one column, the document's other columns cannot clash with those of the result.
+    others = F.struct(*(name for name in numbered.columns if name != "text"))
+    found = language_id.identify_languages(numbered.select("text", others.alias("document")), model)
+    own = [F.col("text") if name == "text" else F.col("document").getField(name).alias(name) for name in numbered.columns]
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(own)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -47,3 +47,14 @@ def test_columns_named_like_those_of_the_stages_come_through(spark, tmp_path):
     for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.keep_one_of_similar, corpus_pipeline.cut_repeated_passages):
         docs = stage(spark, docs, str(tmp_path)).checkpoint()
     assert [(r.doc_id, r.text.strip(), *(r[name] for name in own)) for r in docs.orderBy("doc_id").collect()] == [(i, line(i, 60), *own.values()) for i in range(3)]
+
+
+def test_texts_are_sent_once_to_have_their_language_told(spark, tmp_path, monkeypatch):
+    sent = []
+    identify = corpus_pipeline.language_id.identify_languages
+    monkeypatch.setattr(corpus_pipeline.language_id, "identify_languages", lambda docs, model: sent.append(docs) or identify(docs, model))
+    docs = spark.createDataFrame([(1, line("a", 60), "en", "web", 0), (2, None, "en", "web", 0)], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.columns == [*docs.columns, "corpus_row"]
+    assert [(r.doc_id, r.text, r.lang) for r in kept.collect()] == [(1, line("a", 60), "en")]
+    assert sent[0].schema.simpleString().count("text:") == 1
