@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citystream.llm.tokens import Encoder, read_tokenizer
+from citystream.llm.tokens import read_tokenizer, shared_encoder
 from citystream.session import run_folder
 
 BLOCK = 1 << 14
@@ -140,7 +140,7 @@ def write_token_files(documents: DataFrame, end_id: int, tokenizer_folder: str |
     definition = read_tokenizer(tokenizer_folder)
 
     def write(batches):
-        encode = Encoder(definition)
+        encode = shared_encoder(definition)
         end = np.array([end_id], dtype=np.uint32)
         first = []
 

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from citystream.llm import metric_tree, packing, token_files, web_archive
-from citystream.llm.tokens import TOKENIZER_FILE, Encoder, read_tokenizer
+from citystream.llm.tokens import TOKENIZER_FILE, Encoder, read_tokenizer, shared_encoder
 
 PIECES = ["a", "B", "é", "ß", " ", "  ", "\n", "\t", " ", "1", "23", "'s", "!?", "　", "日", "\u0085", "😀", "word", "the", "\r\n", "<|endoftext|>", "\x00"]
 
@@ -34,6 +34,21 @@ def test_word_by_word_encoding_equals_that_of_whole_texts(texts, ids):
     assert [x.tolist() for x in Encoder(read_tokenizer()).encode(pa.array(texts))] == ids
 
 
+def test_a_word_is_learned_once_whatever_mark_follows():
+    text = "a tree, a tree. A tree; a tree: (a tree) isn't one,'s tree?! é, 日. x<|endoftext|>.\n.a ,b"
+    encoder = Encoder(read_tokenizer())
+    plain = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert [x.tolist() for x in encoder.encode(pa.array([text]))] == [plain]
+    known = len(encoder.known)
+    list(encoder.encode(pa.array(["a tree; a tree, a tree. a tree?!"])))
+    assert len(encoder.known) == known
+
+
+def test_later_tasks_of_a_process_know_the_words_of_earlier_ones():
+    definition = read_tokenizer()
+    assert shared_encoder(definition) is shared_encoder(definition)
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_bits_round_trip(bits):
     values = np.random.default_rng(bits).integers(0, 1 << bits, 1000, dtype=np.uint64)
