@@ -10,6 +10,7 @@ is packed again into one window more.
 from __future__ import annotations
 
 import heapq
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citystream.llm.tokens import Encoder, read_tokenizer
+from citystream.llm.tokens import read_tokenizer, shared_encoder
 
 #: Pieces that are packed together.
 GROUP_PIECES = 1024
@@ -29,25 +30,24 @@ SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 
 
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
-    """Spread items over ``windows`` sets with sums as equal as differencing makes them."""
-    heap = []
-    for i, size in enumerate(sizes):
-        sums = np.zeros(windows, dtype=np.int64)
-        sums[0] = size
-        heap.append((-size, i, sums, [i] + [None] * (windows - 1)))
+    """Spread items over ``windows`` sets, with sums as equal as differencing makes them; empty sets are left out."""
+    # Of each partition only the filled sets are held, the fullest first.
+    heap = [(-size, i, [(size, i)]) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
     order = len(sizes)
     while len(heap) > 1:
-        _, _, sums, sets = heapq.heappop(heap)
-        _, _, other, others = heapq.heappop(heap)
-        merged = sums + other[::-1]
-        joined = [a if b is None else b if a is None else (a, b) for a, b in zip(sets, reversed(others))]
-        by = np.argsort(-merged, kind="stable")
-        merged = merged[by]
-        heapq.heappush(heap, (int(merged[-1] - merged[0]), order, merged, [joined[i] for i in by]))
+        _, _, one = heapq.heappop(heap)
+        _, _, other = heapq.heappop(heap)
+        over = max(0, len(one) + len(other) - windows)
+        apart = len(one) - over
+        met = [(a + b, (x, y)) for (a, x), (b, y) in zip(one[apart:], reversed(other[len(other) - over :]))]
+        merged = one[:apart] + met + other[: len(other) - over][::-1]
+        merged.sort(key=itemgetter(0), reverse=True)
+        least = merged[-1][0] if len(merged) == windows else 0
+        heapq.heappush(heap, (least - merged[0][0], order, merged))
         order += 1
     found = []
-    for tree in heap[0][3] if heap else []:
+    for _, tree in heap[0][2] if heap else []:
         items, waiting = [], [tree]
         while waiting:
             node = waiting.pop()
@@ -83,7 +83,7 @@ def pack_documents(documents: DataFrame, end_id: int, sequence_tokens: int = 204
     most = max(1, sequence_tokens // PIECES_PER_SEQUENCE)
 
     def pack(batches):
-        encode, task = Encoder(definition), TaskContext.get().partitionId()
+        encode, task = shared_encoder(definition), TaskContext.get().partitionId()
         end = np.array([end_id], dtype=np.uint32)
         counter = task << 33
 
