@@ -18,12 +18,14 @@ Two things keep the shuffle small and even:
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from citystream.llm.scratch import settle
 from citystream.llm.words import chain, words
@@ -180,18 +182,19 @@ def _cut(batches):
                 columns["n_removed"].append(n - int(kept.sum()))
                 columns["kept_text"].append(b"".join(raw[stops[a] : stops[b]] for a, b in zip(edges[::2], edges[1::2])).decode())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(3), *(pa.array(v, t) for v, t in zip(columns.values(), (pa.int64(), pa.int64(), pa.string())))],
-            names=["doc_id", *columns],
+            [batch.column(3), *(pa.array(v, t) for v, t in zip(columns.values(), (pa.int64(), pa.int64(), pa.string()))), *batch.columns[4:]],
+            names=["doc_id", *columns, *batch.schema.names[4:]],
         )
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = 35, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every word that lies in a window of words occurring more than once.
 
     ``documents`` needs ``doc_id`` (integer) and ``text``. Words are compared
     unchanged; all occurrences go, the first one too, and windows are judged on
     the text as given. Returns ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept_text``: the text without the removed words and the blanks after each.
+    The columns named in ``carry`` come along, which saves a join with all texts.
 
     Null texts have no words and stay null, and texts shorter than a window stay
     whole. Repeated rows are copies of each other, so both lose their text.
@@ -200,6 +203,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
         F.xxhash64("doc_id", "text").alias("doc_key"),
         F.col("text").cast("string").alias("text"),
         F.col("doc_id").cast("long").alias("doc_id"),
+        *carry,
     )
     runs = settle(
         texts.select("doc_key", "text").mapInArrow(_runs(window), "minimiser long, doc_key long, start long, windows long"),
@@ -225,8 +229,6 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     apart = found.where("kind is not null").groupBy("kind").agg(F.collect_list(F.struct("doc_key", "start", "stop")).alias("same"))
     covered = found.where("kind is null").select("doc_key", "start", "stop").union(apart.where("size(same) > 1").select(F.inline("same")))
     removed = covered.groupBy("doc_key").agg(F.collect_set(F.struct("start", "stop")).alias("removed"))
-    return (
-        texts.join(removed, "doc_key", "left")
-        .select("doc_key", "text", "removed", "doc_id")
-        .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
-    )
+    own = [("doc_id", LongType()), ("n_words", LongType()), ("n_removed", LongType()), ("kept_text", StringType())]
+    schema = StructType([*(StructField(*column) for column in own), *(texts.schema[name] for name in carry)])
+    return texts.join(removed, "doc_key", "left").select("doc_key", "text", "removed", "doc_id", *carry).mapInArrow(_cut, schema)

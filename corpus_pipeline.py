@@ -8,7 +8,7 @@ columns of ``documents`` and ``corpus_row``, which the first one gives to every
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citystream.llm import benchmark_leaks, language_id, near_duplicates, packing, repeated_passages
@@ -49,14 +49,19 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur more than once; drop what is then empty."""
-    kept = repeated_passages.remove_repeated_passages(_by_row(docs), window=35)
-    changed = kept.where("n_removed > 0").select(F.col("doc_id").alias("changed_row"), F.col("kept_text").alias("left_text"))
-    joined = docs.select(F.struct("*").alias("document")).join(changed, F.col("document.corpus_row") == F.col("changed_row"), "left")
-    left = F.col("left_text")
-    shorter = F.struct(left.alias("text"), F.length(left).cast("long").alias("n_chars"))
-    own = lambda name: F.col("document").getField(name)
-    columns = [(F.when(left.isNotNull(), shorter[c]).otherwise(own(c)) if c in ("text", "n_chars") else own(c)).alias(c) for c in docs.columns]
-    return joined.where(left.isNull() | (F.trim(left) != "")).select(columns)
+    # Packed into one column, the document's other columns cannot clash with those of the result.
+    others = F.struct(*(name for name in docs.columns if name != "text")).alias("document")
+    texts = docs.select(F.col("corpus_row").alias("doc_id"), "text", others)
+    kept = repeated_passages.remove_repeated_passages(texts, window=35, carry=["document"])
+    shorter, left = F.col("n_removed") > 0, F.col("kept_text")
+
+    def own(name: str) -> Column:
+        if name == "text":
+            return left
+        value = F.col("document").getField(name)
+        return F.when(shorter, F.length(left).cast("long")).otherwise(value) if name == "n_chars" else value
+
+    return kept.where(~shorter | (F.trim(left) != "")).select([own(name).alias(name) for name in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -58,3 +58,11 @@ def test_texts_are_sent_once_to_have_their_language_told(spark, tmp_path, monkey
     assert kept.columns == [*docs.columns, "corpus_row"]
     assert [(r.doc_id, r.text, r.lang) for r in kept.collect()] == [(1, line("a", 60), "en")]
     assert sent[0].schema.simpleString().count("text:") == 1
+
+
+def test_passages_are_cut_with_one_join_of_all_texts(spark, tmp_path):
+    rows = [(i, f"{line(i, 60)} {line('passage', 40)}", "en", "web", 0, i) for i in range(3)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", corpus_row long")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert sorted((r.doc_id, r.text.strip(), r.n_chars == len(r.text)) for r in cut.collect()) == [(i, line(i, 60), True) for i in range(3)]
