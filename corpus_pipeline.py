@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from citystream.llm import benchmark_leaks, language_id, near_duplicates, packing, repeated_passages
 from citystream.llm.scratch import settle
 from citystream.plans.tables import read_table
+from citystream.session import limit_batches
 
 END_OF_TEXT = 50256
 
@@ -29,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Where no document names its language there is nothing to learn from, and all
     with a letter stay.
     """
+    limit_batches(spark)
     model = language_id.train(docs)
     numbered = docs.withColumn("corpus_row", F.monotonically_increasing_id())
     if not model.families:
@@ -42,6 +44,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
+    limit_batches(spark)
     groups = near_duplicates.near_duplicates(_by_row(docs), shingle_words=5)
     others = groups.where("not kept").select(F.col("doc_id").alias("corpus_row"))
     return docs.join(others, "corpus_row", "left_anti").select(docs.columns)
@@ -49,6 +52,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur more than once; drop what is then empty."""
+    limit_batches(spark)
     # Packed into one column, the document's other columns cannot clash with those of the result.
     others = F.struct(*(name for name in docs.columns if name != "text")).alias("document")
     texts = docs.select(F.col("corpus_row").alias("doc_id"), "text", others)
@@ -72,6 +76,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences of 2,048 tokens, as pieces of documents with their token ids."""
+    limit_batches(spark)
     return packing.pack_documents(docs, end_id=END_OF_TEXT, sequence_tokens=2048)
 
 

@@ -2,6 +2,10 @@
 
 import random
 
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -66,3 +70,19 @@ def test_passages_are_cut_with_one_join_of_all_texts(spark, tmp_path):
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
     assert cut._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
     assert sorted((r.doc_id, r.text.strip(), r.n_chars == len(r.text)) for r in cut.collect()) == [(i, line(i, 60), True) for i in range(3)]
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_known_languages, corpus_pipeline.cut_repeated_passages, corpus_pipeline.pack_sequences])
+def test_stages_send_texts_to_python_in_small_batches(spark, tmp_path, stage):
+    own = spark.newSession()
+    docs = own.createDataFrame([(1, line("a", 60), None, "web", 0, 1)], SCHEMA + ", corpus_row long")
+    stage(own, docs, str(tmp_path))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    long_texts = own.range(0, 4000, 1, 1).select(F.repeat(F.lit("x"), 2000).alias("text"))
+    found = [row["size"] for row in long_texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 8_000_000
+    assert max(found) < 1_500_000
