op2_exact_top_k: score a page for many vectors at once

Symptom: The search for the closest embeddings took 2,337 CPU seconds per GB, nearly all of it in Python, and that grew faster than the table.
Evidence: Every query walked each tree on its own, a few dozen vectors at a time. In one tree of the larger table it scored 99 % of the vectors, so the time went into many tiny integer products.
Fix: Queries that need the same page now visit it together and get their scores from one matrix product in floats, which hold them exactly; longer vectors keep integers. Trees are sent without the second copy of their vectors that only building them needs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 256 -> 139 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 11526 -> 530 s, shuffle 1.08 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 1025 -> 26 s, peak JVM execution memory of a task 218 -> 151 MB; with hot keys, at 0.6 GB of input CPU 238 -> 128 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,8 +2,8 @@
 
 The vectors are dealt to blocks of bounded size, and each block becomes an M-tree:
 pages of objects around a pivot, with the distance to the pivot stored for each
-object and a covering radius for each page. A query visits pages from the most
-promising on. The triangle inequality on the stored distances rules out pages and
+object and a covering radius for each page. Queries visit pages together, each its most
+promising ones first. The triangle inequality on the stored distances rules out pages and
 objects without computing their distance, until no page can hold a better one.
 
 Inner products follow from distances once every vector gets one more component
@@ -13,11 +13,9 @@ that brings it to the block's greatest length: with m that length,
 
 from __future__ import annotations
 
-import heapq
 import pickle
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +26,33 @@ BLOCK_ROWS = 8192
 QUERIES_AT_ONCE = 4096
 
 
+class Best:
+    """The ``k`` best ``(score, id)`` found so far for each of many queries, ties to the smaller id."""
+
+    def __init__(self, count: int, k: int):
+        # Free places have the least score and the largest id, so that all others come before them.
+        self.scores = np.full((count, k), np.iinfo(np.int64).min)
+        self.ids = np.full((count, k), np.iinfo(np.int64).max)
+
+    def add(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Take in new pairs, each for the query of that number, and return which queries have any."""
+        changed = np.unique(queries)
+        k = self.ids.shape[1]
+        queries = np.r_[np.repeat(changed, k), queries]
+        scores = np.r_[self.scores[changed].ravel(), scores]
+        ids = np.r_[self.ids[changed].ravel(), ids]
+        # The complement sorts falling scores, and unlike the negative it cannot overflow.
+        order = np.lexsort((ids, ~scores, queries))
+        top = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(k)]
+        self.scores[changed], self.ids[changed] = scores[top], ids[top]
+        return changed
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of the queries, with ids and scores."""
+        free = (self.scores == np.iinfo(np.int64).min) & (self.ids == np.iinfo(np.int64).max)
+        return np.nonzero(~free)[0], self.ids[~free], self.scores[~free]
+
+
 class Tree:
     """A bulk-loaded M-tree; pages hold ``(pivot, distance to the parent's pivot, radius, content)``."""
 
@@ -35,58 +60,73 @@ class Tree:
         self.ids, self.vectors = ids, vectors
         squares = (vectors.astype(np.float64) ** 2).sum(axis=1)
         self.square = float(squares.max())
-        self.points = np.c_[vectors, np.sqrt(np.maximum(self.square - squares, 0))]
-        self.root = self._page(np.arange(len(ids)), self.points.mean(axis=0), None, np.random.default_rng(0))
+        points = np.c_[vectors, np.sqrt(np.maximum(self.square - squares, 0))]
+        self.root = self._page(points, np.arange(len(ids)), points.mean(axis=0), None, np.random.default_rng(0))
 
-    def _page(self, rows, pivot, above, random):
-        away = np.linalg.norm(self.points[rows] - pivot, axis=1)
+    def _page(self, points, rows, pivot, above, random):
+        away = np.linalg.norm(points[rows] - pivot, axis=1)
         to_parent = 0.0 if above is None else float(np.linalg.norm(pivot - above))
-        if len(rows) <= PAGE or away.max() == 0:
+        if len(rows) <= PAGE:
             return pivot, to_parent, float(away.max()), (rows, away)
-        pivots = self.points[random.choice(rows, FANOUT, replace=False)]
-        squares = (pivots**2).sum(axis=1) - 2 * self.points[rows] @ pivots.T
+        pivots = points[random.choice(rows, FANOUT, replace=False)]
+        squares = (pivots**2).sum(axis=1) - 2 * points[rows] @ pivots.T
         nearest = squares.argmin(axis=1)
         parts = [rows[nearest == k] for k in range(FANOUT)]
         if max(map(len, parts)) == len(rows):
             parts = np.array_split(rows, FANOUT)
-        pages = [self._page(part, self.points[part].mean(axis=0), pivot, random) for part in parts if len(part)]
+        pages = [self._page(points, part, points[part].mean(axis=0), pivot, random) for part in parts if len(part)]
         table = [np.array([page[i] for page in pages]) for i in range(3)]
         return pivot, to_parent, float(away.max()), (pages, *table)
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best ``(score, id)``, ties to the smaller id; the query's own id is left out."""
-        point = np.r_[query.astype(np.float64), 0.0]
-        both = float(point @ point) + self.square
-        slack = 1e-6 * (1 + np.sqrt(both))
-        best: list[tuple[int, int]] = []
-        reach = np.inf
-        away = float(np.linalg.norm(point - self.root[0]))
-        waiting, order = [(max(0.0, away - self.root[2]), 0, away, self.root)], 1
-        while waiting:
-            bound, _, away, page = heapq.heappop(waiting)
-            if bound > reach + slack:
-                break
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of queries, with id and score of the ``k`` best for each, ties to the smaller id; a query's own id is left out.
+
+        The queries that need a page visit it together, so that one matrix product
+        gives all their scores.
+        """
+        points = np.c_[queries.astype(np.float64), np.zeros(len(queries))]
+        squares = (points**2).sum(axis=1)
+        both = squares + self.square
+        # No sum of products is above the product of both lengths. Up to 2^53 floats hold it exactly.
+        exact = np.float64 if max(self.square, squares.max()) < 2**53 else np.int64
+        vectors, queries = self.vectors.astype(exact), queries.astype(exact)
+        best = Best(len(queries), k)
+
+        def radius(asked):
+            """How far from these queries a better one can be, with some room for rounding."""
+            return np.sqrt(np.maximum(0.0, both[asked] - 2.0 * best.scores[asked, -1])) + 1e-6 * (1 + np.sqrt(both[asked]))
+
+        reach = radius(np.arange(len(queries)))
+
+        def visit(page, asked, away):
             if len(page[3]) == 2:
                 rows, stored = page[3]
-                rows = rows[np.abs(away - stored) <= reach + slack]
-                scores = self.vectors[rows] @ query
-                if len(best) == k:
-                    good = scores >= best[-1][0]
-                    rows, scores = rows[good], scores[good]
-                found = [(int(s), int(i)) for s, i in zip(scores, self.ids[rows]) if i != query_id]
-                best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:k]
-                if len(best) == k:
-                    reach = np.sqrt(max(0.0, both - 2 * best[-1][0]))
-                continue
-            pages, pivots, to_parent, radius = page[3]
-            near = np.flatnonzero(np.abs(away - to_parent) - radius <= reach + slack)
-            distances = np.linalg.norm(pivots[near] - point, axis=1)
-            for i, distance in zip(near, distances):
-                bound = max(0.0, float(distance - radius[i]))
-                if bound <= reach + slack:
-                    heapq.heappush(waiting, (bound, order, float(distance), pages[i]))
-                    order += 1
-        return best
+                rows = rows[(stored >= (away - reach[asked]).min()) & (stored <= (away + reach[asked]).max())]
+                scores = queries[asked] @ vectors[rows].T
+                query, row = np.nonzero(scores >= best.scores[asked, -1][:, None])
+                scores, query, ids = scores[query, row].astype(np.int64), asked[query], self.ids[rows[row]]
+                better = (ids != query_ids[query]) & ((scores > best.scores[query, -1]) | (ids < best.ids[query, -1]))
+                changed = best.add(query[better], scores[better], ids[better])
+                reach[changed] = radius(changed)
+                return
+            pages, pivots, to_parent, radii = page[3]
+            near = np.flatnonzero((np.abs(away[:, None] - to_parent) - radii <= reach[asked][:, None]).any(axis=0))
+            if not len(near):
+                return
+            squared = squares[asked][:, None] + (pivots[near] ** 2).sum(axis=1) - 2 * points[asked] @ pivots[near].T
+            distances = np.sqrt(np.maximum(0.0, squared))
+            bounds = distances - radii[near]
+            # Every query first visits its most promising page, which rules out more of the others.
+            promising = bounds.argmin(axis=1)[:, None] == np.arange(len(near))
+            for turn in (promising, ~promising):
+                for i, number in enumerate(near):
+                    some = np.flatnonzero(turn[:, i] & (bounds[:, i] <= reach[asked]))
+                    if len(some):
+                        visit(pages[number], asked[some], distances[some, i])
+
+        visit(self.root, np.arange(len(queries)), np.linalg.norm(points - self.root[0], axis=1))
+        query, ids, scores = best.found()
+        return query_ids[query], ids, scores
 
 
 def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -122,12 +162,8 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
             for row in batch.to_pylist():
                 tree = pickle.loads(row["tree"])
                 ids = np.frombuffer(row["ids"], np.int64)
-                found = [
-                    (query_id, vec_id, score)
-                    for query_id, query in zip(ids.tolist(), np.frombuffer(row["queries"], np.int64).reshape(len(ids), -1))
-                    for score, vec_id in tree.search(query_id, query, k)
-                ]
-                yield pa.RecordBatch.from_pandas(pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64"), preserve_index=False)
+                found = tree.search(ids, np.frombuffer(row["queries"], np.int64).reshape(len(ids), -1), k)
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], names=["query_id", "vec_id", "score"])
 
     deal = lambda df, n: df.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n)))
     trees = deal(vectors, blocks).groupBy("length", "block").applyInArrow(build, "length int, block long, tree binary")

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import io
 import os
+import pickle
 import random
 
 import numpy as np
@@ -153,6 +154,26 @@ def test_vector_search_equals_comparing_all(spark, monkeypatch):
     assert metric_tree.nearest_by_product(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("largest, length, count", [(60, 16, 1500), (2, 2, 300), (2**29, 3, 400), (1, 4, 3)])
+def test_one_tree_answers_many_queries_together(largest, length, count):
+    pick = np.random.default_rng(2)
+    vectors = pick.integers(-largest, largest, (count, length))
+    vectors[count // 2 :: 3] = vectors[0]
+    ids = pick.integers(-count, count, count)  # some repeat
+    tree = metric_tree.Tree(ids, vectors)
+    found = sorted(zip(*(column.tolist() for column in tree.search(ids, vectors, 5))))
+    expected = []
+    for query_id, query in zip(ids.tolist(), vectors):
+        others = sorted((-score, i) for score, i in zip((vectors @ query).tolist(), ids.tolist()) if i != query_id)
+        expected += [(query_id, i, -score) for score, i in others[:5]]
+    assert found == sorted(expected)
+
+
+def test_trees_are_sent_without_a_second_copy_of_their_vectors():
+    vectors = np.random.default_rng(3).integers(-60, 60, (2000, 64))
+    assert len(pickle.dumps(metric_tree.Tree(np.arange(2000), vectors))) < 1.5 * vectors.nbytes
+
+
 def test_repeated_queries_do_not_pass_through_one_machine(spark):
     table = spark.range(200).selectExpr("id AS vec_id", "array(id, 200 - id) AS vector")
     found = metric_tree.nearest_by_product(table, table.where("vec_id % 50 = 0"), k=5)
