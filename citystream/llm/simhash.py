@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citystream.llm.components import connected_components
@@ -73,11 +73,10 @@ def similar_fingerprints(bits: DataFrame, half_distance: int) -> DataFrame:
     """Links ``(a, b)`` that connect all of ``bits`` that differ in at most twice ``half_distance`` bits."""
     masks = [sum(1 << i for i in chosen) for n in range(half_distance + 1) for chosen in combinations(range(BITS), n)]
     masks = F.array(*[F.lit(mask - (1 << 64) if mask >> 63 else mask) for mask in masks])
-    variants = bits.select("bits", F.explode(F.transform(masks, lambda mask: F.col("bits").bitwiseXOR(mask))).alias("variant"))
-    # Both sides of the join read this one shuffle.
-    variants = variants.repartition("variant")
-    met = variants.groupBy("variant").agg(F.min("bits").alias("least"), F.count("*").alias("n")).where("n > 1")
-    pairs = variants.join(met.select("variant", "least"), "variant").where("bits != least").select(F.col("least").alias("a"), F.col("bits").alias("b")).distinct()
+    variants = bits.select("bits", F.explode(masks).alias("mask")).select("bits", F.col("bits").bitwiseXOR(F.col("mask")).alias("variant"))
+    # A window needs one shuffle of the variants, where a join with the least of each group needs two.
+    met = variants.select("bits", F.min("bits").over(Window.partitionBy("variant")).alias("least"))
+    pairs = met.where("bits != least").select(F.col("least").alias("a"), F.col("bits").alias("b")).distinct()
     return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2 * half_distance)
 
 

@@ -88,6 +88,13 @@ def test_links_reach_exactly_two_bits(spark):
     assert {x for pair in pairs for x in pair} == {near[0], near[1], near[2], near[4]}
 
 
+def test_variants_of_fingerprints_are_shuffled_once(spark):
+    links = simhash.similar_fingerprints(spark.createDataFrame([(1,), (2,), (2,), (None,)], "bits long"), 1)
+    assert [tuple(link) for link in links.collect()] == [(1, 2)]
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert plan[plan.rindex("Initial Plan") :].count("Exchange hashpartitioning(variant") == 1
+
+
 def plain_clusters(rows, count, rounds):
     vectors = {i: [math.floor(256 * float(x)) for x in v] for i, v in rows if v and len(v) == 64 and all(x is not None and math.isfinite(x) for x in v)}
     order = sorted(vectors, key=lambda i: hashlib.sha256(f"2:{i}".encode()).hexdigest())
